@@ -80,7 +80,10 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, ordered: b
         a, e = sorted(a, key=_key), sorted(e, key=_key)
     for i, (ra, re_) in enumerate(zip(a, e)):
         for j, (x, y) in enumerate(zip(ra, re_)):
-            if isinstance(x, float) and isinstance(y, (float, int)):
+            if isinstance(x, dt.datetime) and isinstance(y, dt.datetime):
+                # interpolated and mean times may differ below a millisecond
+                assert abs(x - y) < dt.timedelta(milliseconds=1), (i, actual.columns[j], ra, re_)
+            elif isinstance(x, float) and isinstance(y, (float, int)):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (i, actual.columns[j], ra, re_)
             else:
                 assert x == y, (i, actual.columns[j], ra, re_)
