@@ -1,0 +1,38 @@
+"""Idempotent landing of a stream's micro-batches.
+
+``foreachBatch`` may run a micro-batch again after a restart. Each batch is
+therefore written as its own ``batch_id=<n>`` partition with dynamic
+partition overwrite: a replay replaces that partition, so every row lands
+exactly once, and the checkpoint moves on only after the write succeeded.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame
+
+BATCH_COLUMN = "batch_id"
+
+
+def land_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                 transform: Callable[[DataFrame], DataFrame] | None = None,
+                 until_caught_up: bool = True):
+    """Run ``stream`` into ``table_dir``, one partition per micro-batch.
+
+    ``transform`` shapes (and may pre-aggregate) each micro-batch before it
+    is written."""
+    from pyspark.sql import functions as F
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        (out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN).parquet(table_dir))
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    if until_caught_up:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
