@@ -80,14 +80,16 @@ def dim_date(spark: SparkSession, start: dt.date | str = CALENDAR_START,
 
 
 def calendar_attributes(df: DataFrame, date_col: str = "date_key") -> DataFrame:
-    """Add the calendar attributes of a date column."""
+    """Add the calendar attributes of a date column, with the labels and sort
+    keys the dashboards use (weekday number Monday = 1, 'Jan', 'Q1')."""
     d = F.col(date_col)
     return df.select(
         "*",
         F.year(d).alias("year"), F.month(d).alias("month"),
         L.month_name(d).alias("month_name"), F.dayofmonth(d).alias("day"),
         F.quarter(d).alias("quarter"), L.weekday_name(d).alias("weekday_name"),
-        L.is_weekend(d).alias("is_weekend"))
+        L.is_weekend(d).alias("is_weekend"), L.weekday_number(d).alias("weekday_number"),
+        L.month_abbr(d).alias("month_abbr"), L.quarter_label(F.quarter(d)).alias("quarter_label"))
 
 
 def distinct_orders(clean_orders: DataFrame) -> DataFrame:

@@ -444,3 +444,19 @@ def slice_measures(spark: SparkSession, source_dir: str, measures: list[str] | N
                             "repeat_customer_rate_all_time", "total_sellers"]
     by = ["year", "customer_state"] if by is None else by
     return evaluate(Mart(spark, source_dir), measures, by, where).orderBy(*by)
+
+
+def measures_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every one of the 36 measures per purchase year, in long form.
+
+    Rows are (year, measure, value, label): numeric measures fill ``value``,
+    the five status colours fill ``label``."""
+    wide = evaluate(Mart(spark, source_dir), list(MEASURES), by=["year"])
+    items = [F.struct(F.lit(m).alias("measure"),
+                      (F.lit(None) if m.endswith("_color") else F.col(m)).cast("double")
+                      .alias("value"),
+                      (F.col(m) if m.endswith("_color") else F.lit(None)).cast("string")
+                      .alias("label"))
+             for m in MEASURES]
+    return (wide.select("year", F.explode(F.array(*items)).alias("x"))
+                .select("year", "x.measure", "x.value", "x.label").orderBy("year", "measure"))
