@@ -198,3 +198,15 @@ def count_rules(df: DataFrame, table: str, rules: dict[str, Column],
     items = [F.struct(F.lit(name).alias("rule_name"), F.col(name).alias(label))
              for name in rules]
     return unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"), ["table_name"], items)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame, prefix: str = "") -> DataFrame:
+    """Add every column of a one-row result to each row of ``df``.
+
+    The row travels as one struct-valued scalar subquery, so the one-row
+    result is computed once however many columns it has, and no join is
+    planned. An empty result attaches nulls."""
+    packed = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
+    out = df.withColumn("_attached", packed)
+    return out.select(*df.columns, *[F.col(f"_attached.`{c}`").alias(prefix + c)
+                                     for c in one_row.columns])

@@ -93,10 +93,14 @@ def calendar_attributes(df: DataFrame, date_col: str = "date_key") -> DataFrame:
 
 
 def distinct_orders(clean_orders: DataFrame) -> DataFrame:
-    """One row per order id. Repeated order rows are exact copies, so any
-    copy represents the order; the de-duplication aggregates map-side, so
-    many copies of one order cost one row per task before the shuffle."""
-    return clean_orders.dropDuplicates(["order_id"])
+    """One row per order id.
+
+    Rows sharing an order id are exact copies, so removing repeated whole
+    rows leaves one row per order. That runs as a hash aggregation with
+    map-side combining (many copies of one order collapse before the
+    shuffle), where keeping the first row per order id would need a
+    sort-based aggregation over every column."""
+    return clean_orders.distinct()
 
 
 def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:

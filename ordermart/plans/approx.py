@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import profiling as P
 from ..operators.profiling import from_micros, to_micros, unpivot_struct
 from ..sources.schemas import ORDER_TIME_COLUMNS
 from ..sources.tables import read_raw
@@ -69,9 +70,10 @@ def approx_price_outliers(spark: SparkSession, source_dir: str,
                   F.percentile_approx("price", [0.25, 0.75], accuracy).alias("q"))
     q = q.select("row_count", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75"))
     q = q.select("*", (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
-    fence = q.select("fence").scalar()
-    above = items.where(F.col("price") > fence).agg(F.count(F.lit(1)).alias("n"))
-    return q.select("row_count", "p25", "p75", "fence", above.scalar().alias("outlier_count"))
+    with_fence = P.attach_scalars(items, q.select("fence"))
+    above = with_fence.agg(F.count_if(F.col("price") > F.col("fence")).alias("outlier_count"))
+    return P.attach_scalars(q, above).select("row_count", "p25", "p75", "fence",
+                                             "outlier_count")
 
 
 def approx_describe_temporal(spark: SparkSession, source_dir: str,

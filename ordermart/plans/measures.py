@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from ..functions.blanks import (blank_divide, blank_if_zero, blank_sub, change_ratio,
                                 money_sum, status_color)
+from ..operators.profiling import attach_scalars
 from .model import Mart
 
 # Dimension columns and the facts they reach.
@@ -303,9 +304,9 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _attach(left: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``left``,
-    as scalar subqueries (no join)."""
-    return left.select("*", *[one_row.select(x).scalar().alias(x) for x in one_row.columns])
+    """Attach the columns of a one-row aggregate to every row of ``left``
+    (one scalar subquery, no join)."""
+    return attach_scalars(left, one_row)
 
 
 def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,

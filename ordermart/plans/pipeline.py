@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import flag_totals
-from ..operators.profiling import union_all
+from ..operators.profiling import attach_scalars, union_all
 from ..session import work_dir
 from ..sources import csv_io, warehouse
 from ..sources.schemas import CLEAN_TABLES, clean_schema
@@ -225,9 +225,9 @@ def model_consistency_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = one(m.raw("order_headers"), F.count(F.lit(1)))
     checks.append(("cleaning_rows", cleaned, raw))
 
-    parts = [spark.range(1).select(F.lit(name).alias("check_name"),
-                                   left.scalar().alias("left_value"),
-                                   right.scalar().alias("right_value"))
+    parts = [attach_scalars(attach_scalars(spark.range(1).select(F.lit(name).alias("check_name")),
+                                           left.withColumnRenamed("v", "left_value")),
+                            right.withColumnRenamed("v", "right_value"))
              for name, left, right in checks]
     # December year-to-date revenue equals the year's revenue, per year with sales
     trend = measures.evaluate(m, ["revenue_ytd"], by=["year", "month"])

@@ -307,11 +307,10 @@ def approval_gap_analysis(spark: SparkSession, source_dir: str, n: int = 15) ->
              .select("order_id",
                      seconds_between("order_delivered_carrier_date", "order_approved_at")
                      .alias("gap_seconds"), over.alias("over_7_days")))
-    totals = gaps.agg(F.count(F.lit(1)).alias("t"), F.count_if("over_7_days").alias("o"))
+    totals = gaps.agg(F.count(F.lit(1)).alias("total_gaps"),
+                      F.count_if("over_7_days").alias("over_7_days_count"))
     top = gaps.orderBy(F.desc("gap_seconds"), "order_id").limit(n)
-    return top.select("order_id", "gap_seconds", "over_7_days",
-                      totals.select("t").scalar().alias("total_gaps"),
-                      totals.select("o").scalar().alias("over_7_days_count"))
+    return P.attach_scalars(top, totals)
 
 
 APPROVAL_GAP_ANALYSIS_SQL = f"""WITH {MODEL_CTES},
@@ -333,16 +332,14 @@ def delivery_days_outliers(spark: SparkSession, source_dir: str, n: int = 15,
         "order_id", "delivery_time_days")).where(F.col("delivery_time_days").isNotNull())
     q = o.agg(F.percentile("delivery_time_days", [0.25, 0.75]).alias("q")).select(
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75"))
-    fence = q.select((F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
-    fence_value = fence.scalar()
-    outliers = o.where(F.col("delivery_time_days") > fence_value).agg(
-        F.count(F.lit(1)).alias("c"))
-    top = o.orderBy(F.desc("delivery_time_days"), "order_id").limit(n)
-    return top.select("order_id", "delivery_time_days",
-                      q.select("p25").scalar().alias("p25"),
-                      q.select("p75").scalar().alias("p75"),
-                      fence_value.alias("fence"),
-                      outliers.scalar().alias("outlier_count"))
+    fence = q.select("p25", "p75",
+                     (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
+    with_fence = P.attach_scalars(o, fence)
+    outliers = with_fence.agg(F.count_if(F.col("delivery_time_days") > F.col("fence"))
+                              .alias("outlier_count"))
+    top = P.attach_scalars(
+        with_fence.orderBy(F.desc("delivery_time_days"), "order_id").limit(n), outliers)
+    return top.select("order_id", "delivery_time_days", "p25", "p75", "fence", "outlier_count")
 
 
 DELIVERY_DAYS_OUTLIERS_SQL = f"""WITH {MODEL_CTES},
@@ -412,17 +409,16 @@ def validation_pass(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = m.clean()
     parts = []
     for t in CLEAN_TABLES:
-        raw_rows = m.raw(t).agg(F.count(F.lit(1)).alias("n"))
+        raw_rows = m.raw(t).agg(F.count(F.lit(1)).alias("rows_before"))
         df = clean[t]
         nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
         stats = df.agg(F.count(F.lit(1)).alias("rows_after"), nulls.cast("long").alias("null_cells"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
-        parts.append(stats.select(
-            F.lit(t).alias("table_name"),
-            raw_rows.scalar().alias("rows_before"), "rows_after",
-            (F.col("rows_after") == raw_rows.scalar()).alias("rows_kept"),
-            "null_cells",
-            (F.col("rows_after") - distinct_rows.scalar()).alias("surplus_rows")))
+        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        row = P.attach_scalars(P.attach_scalars(stats, raw_rows), distinct_rows)
+        parts.append(row.select(
+            F.lit(t).alias("table_name"), "rows_before", "rows_after",
+            (F.col("rows_after") == F.col("rows_before")).alias("rows_kept"), "null_cells",
+            (F.col("rows_after") - F.col("distinct_rows")).alias("surplus_rows")))
     return P.union_all(parts)
 
 

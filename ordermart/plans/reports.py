@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.blanks import BAD_COLOR, GOOD_COLOR, blank_divide, money_sum, status
-from ..operators.profiling import union_all
+from ..operators.profiling import attach_scalars, union_all
 from .measures import evaluate
 from .model import Mart
 from .model_sql import MODEL_CTES
@@ -224,8 +224,9 @@ def kpi_scorecard(spark: SparkSession, source_dir: str, year: int = 2018) -> Dat
             F.col(prior).cast("double").alias("prior_year_value"),
             F.col(change).cast("double").alias("change"), st.alias("status"),
             F.when(st == "good", F.lit(GOOD_COLOR)).otherwise(F.lit(BAD_COLOR)).alias("color")))
-    # a year with no values still reports its five KPIs
-    base = spark.range(1).select(*[wide.select(m).scalar().alias(m) for m in measures])
+    # a global aggregate over the (at most one) row always yields one row,
+    # so a year with no values still reports its five KPIs
+    base = wide.agg(*[F.max(m).alias(m) for m in dict.fromkeys(measures)])
     return base.select(F.explode(F.array(*rows)).alias("k")).select("k.*")
 
 
@@ -336,10 +337,11 @@ def payment_mix(spark: SparkSession, source_dir: str, year: int | None = 2018,
                        pays["order_id"] == F.col("_oid"), "left_semi")
     mix = chosen.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payment_rows"), money_sum("payment_value").alias("total_value"))
-    total = mix.agg(F.sum("total_value").alias("t")).scalar()
-    return (mix.select("payment_type", "payment_rows", "total_value",
-                       blank_divide(F.col("total_value"), total).alias("share"))
-               .orderBy(F.desc_nulls_last("total_value"), "payment_type"))
+    total = mix.agg(F.sum("total_value").alias("_all"))
+    return (attach_scalars(mix, total)
+            .select("payment_type", "payment_rows", "total_value",
+                    blank_divide(F.col("total_value"), F.col("_all")).alias("share"))
+            .orderBy(F.desc_nulls_last("total_value"), "payment_type"))
 
 
 PAYMENT_MIX_SQL = f"""WITH {MODEL_CTES},
