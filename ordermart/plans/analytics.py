@@ -26,9 +26,10 @@ def revenue_by_category_of(items: DataFrame, products: DataFrame) -> DataFrame:
                  .orderBy(F.desc("total_revenue"), "product_category_english"))
 
 
-def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Revenue (price + freight) and distinct orders per English category."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return revenue_by_category_of(m.fact_order_items, m.dim_products)
 
 
@@ -50,9 +51,10 @@ def top_sellers_of(items: DataFrame, sellers: DataFrame, n: int = 10) -> DataFra
                       .limit(n))
 
 
-def top_sellers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+def top_sellers(spark: SparkSession, source_dir: str, n: int = 10,
+        mart: Mart | None = None) -> DataFrame:
     """The n sellers with the most revenue, ties by seller id."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return top_sellers_of(m.fact_order_items, m.dim_sellers, n)
 
 
@@ -78,9 +80,10 @@ def delivery_by_state_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
              .orderBy(F.desc_nulls_last("avg_delivery_days"), "customer_state"))
 
 
-def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_by_state(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Delivered orders per customer state: mean days and extreme-delay share."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return delivery_by_state_of(m.fact_orders, m.raw("customers"))
 
 
@@ -103,12 +106,13 @@ def monthly_revenue_of(items: DataFrame, in_calendar) -> DataFrame:
                  .orderBy("year", "month"))
 
 
-def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Revenue and distinct orders per purchase month inside the calendar.
 
     Reaching the calendar is a date-range filter on the fact, so no join is
     needed and the range can prune stored partitions."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return monthly_revenue_of(m.fact_order_items, m.in_calendar())
 
 
@@ -136,9 +140,10 @@ def payment_breakdown_of(payments: DataFrame) -> DataFrame:
              .orderBy(F.desc_nulls_last("total_value"), "payment_type"))
 
 
-def payment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_breakdown(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per payment type: rows, distinct orders, value and whole-number mean instalments."""
-    return payment_breakdown_of(Mart(spark, source_dir).raw("order_payments"))
+    return payment_breakdown_of((mart or Mart(spark, source_dir)).raw("order_payments"))
 
 
 PAYMENT_BREAKDOWN_SQL = """
@@ -157,9 +162,10 @@ def review_by_delivery_bucket_of(labelled_orders: DataFrame) -> DataFrame:
             .select("delivery_bucket", "order_count", "avg_review_score"))
 
 
-def review_by_delivery_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_by_delivery_bucket(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Orders and mean per-order review score per delivery-speed bucket, unknown first."""
-    return review_by_delivery_bucket_of(Mart(spark, source_dir).fact_orders_labelled)
+    return review_by_delivery_bucket_of((mart or Mart(spark, source_dir)).fact_orders_labelled)
 
 
 REVIEW_BY_DELIVERY_BUCKET_SQL = f"""WITH {MODEL_CTES}
@@ -179,9 +185,10 @@ def repeat_customer_summary_of(orders: DataFrame, customers: DataFrame) -> DataF
         blank_divide("repeat_customers", "total_unique_customers").alias("repeat_customer_rate"))
 
 
-def repeat_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_customer_summary(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Share of people (customer_unique_id) with more than one order."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return repeat_customer_summary_of(m.fact_orders, m.raw("customers"))
 
 

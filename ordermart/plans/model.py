@@ -155,3 +155,42 @@ def reviews_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: promised days, whole review score, speed bucket and its sort key."""
     return star.order_labels(Mart(spark, source_dir).fact_orders)
+
+
+class PublishedMart(Mart):
+    """A mart whose dimensions and facts are read from a published model
+    folder (see ``pipeline.publish_model``) instead of being rebuilt from the
+    raw tables. Jobs over it reuse the stored facts, and date filters prune
+    the facts' date partitions."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, model_dir: str, **kw):
+        super().__init__(spark, source_dir, **kw)
+        self.model_dir = model_dir
+
+    def _stored(self, name: str, like: DataFrame) -> DataFrame:
+        path = f"{self.model_dir.rstrip('/')}/{name}"
+        return self.spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self._stored("dim_customers", super().dim_customers)
+
+    @cached_property
+    def dim_sellers(self) -> DataFrame:
+        return self._stored("dim_sellers", super().dim_sellers)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self._stored("dim_products", super().dim_products)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._stored("dim_date", super().dim_date)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self._stored("fact_order_items", super().fact_order_items)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self._stored("fact_orders", super().fact_orders)

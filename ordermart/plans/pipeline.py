@@ -20,7 +20,7 @@ from ..session import work_dir
 from ..sources import csv_io, warehouse
 from ..sources.schemas import CLEAN_TABLES, clean_schema
 from . import analytics, measures, quality, reports
-from .model import Mart
+from .model import Mart, PublishedMart
 
 MODEL_OBJECTS = ("dim_customers", "dim_sellers", "dim_products", "dim_date",
                  "fact_order_items", "fact_orders")
@@ -113,12 +113,16 @@ DASHBOARD_DATASETS = {
 def refresh_dashboard(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Rebuild the model and recompute every dashboard dataset in one run.
 
-    Each dataset is written under ``out_dir/reports/<name>``, replacing the
-    previous refresh; returns one row per published object with its rows."""
-    published = publish_model(spark, source_dir, os.path.join(out_dir, "model"))
+    The model is published once; every dataset is then computed from the
+    stored dimensions and facts (not rebuilt from the raw tables per
+    dataset) and written under ``out_dir/reports/<name>``, replacing the
+    previous refresh. Returns one row per written object with its rows."""
+    model_dir = os.path.join(out_dir, "model")
+    published = publish_model(spark, source_dir, model_dir)
     rows = [("model", r.object_name, r.row_count) for r in published.collect()]
+    mart = PublishedMart(spark, source_dir, model_dir)
     for name, job in DASHBOARD_DATASETS.items():
-        n = warehouse.replace_table(job(spark, source_dir).coalesce(1),
+        n = warehouse.replace_table(job(spark, source_dir, mart=mart).coalesce(1),
                                     os.path.join(out_dir, "reports", name))
         rows.append(("report", name, n))
     return spark.createDataFrame(rows, "kind string, name string, row_count long")

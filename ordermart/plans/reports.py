@@ -36,9 +36,10 @@ def _chg_sql(a: str, b: str) -> str:
 
 # Measures by year ----------------------------------------------------------
 
-def sales_measures_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_measures_by_year(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per purchase year: revenue, orders, order value, freight, selling sellers, orders with items."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_revenue", "total_orders", "average_order_value",
                      "total_freight_value", "total_sellers", "total_orders_by_category"],
                     by=["year"]).orderBy("year")
@@ -57,9 +58,10 @@ SELECT coalesce(a.y, b.y) AS year, a.rev AS total_revenue, b.o AS total_orders,
 FROM a FULL JOIN b ON a.y = b.y ORDER BY 1"""
 
 
-def delivery_measures_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_measures_by_year(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per purchase year: delivered orders, extreme delays, delay rate, actual and promised days."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["delivered_orders", "extreme_delay_orders", "delivery_delay_rate",
                      "avg_delivery_days", "avg_estimated_delivery_days"],
                     by=["year"]).orderBy("year")
@@ -80,9 +82,10 @@ FROM a WHERE delivered_orders IS NOT NULL OR extreme_delay_orders IS NOT NULL
 ORDER BY 1"""
 
 
-def customer_loyalty_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_loyalty_by_year(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per purchase year: people ordering, repeat buyers that year, shares and the all-time rate."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_unique_customers", "repeat_customers", "repeat_customer_rate",
                      "one_time_customers", "repeat_customer_rate_all_time"],
                     by=["year"]).orderBy("year")
@@ -104,9 +107,10 @@ FROM yr ORDER BY 1"""
 
 # Trends -----------------------------------------------------------------------
 
-def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Monthly revenue with year to date, same month last year and both changes."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_revenue", "revenue_ytd", "revenue_py", "revenue_ytd_py",
                      "revenue_yoy_pct", "revenue_ytd_yoy_pct"],
                     by=["year", "month"]).orderBy("year", "month")
@@ -129,9 +133,10 @@ FROM j WHERE r IS NOT NULL OR ytd IS NOT NULL OR py IS NOT NULL OR ytd_py IS NOT
 ORDER BY 1, 2"""
 
 
-def monthly_order_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_order_trend(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Monthly distinct orders with year to date, same month last year and the change."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_orders", "orders_ytd", "orders_py", "orders_yoy_pct"],
                     by=["year", "month"]).orderBy("year", "month")
 
@@ -150,9 +155,10 @@ SELECT y AS year, m AS month, n AS total_orders, ytd AS orders_ytd, py AS orders
 FROM j WHERE n IS NOT NULL OR ytd IS NOT NULL OR py IS NOT NULL ORDER BY 1, 2"""
 
 
-def quarterly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarterly_trend(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Revenue and orders per year and quarter, with the same quarter last year."""
-    out = evaluate(Mart(spark, source_dir),
+    out = evaluate((mart or Mart(spark, source_dir)),
                    ["total_revenue", "total_orders", "revenue_py", "revenue_yoy_pct"],
                    by=["year", "quarter"])
     return out.select("year", "quarter", L.quarter_label("quarter").alias("quarter_label"),
@@ -175,14 +181,15 @@ FROM j WHERE r IS NOT NULL OR n IS NOT NULL OR py IS NOT NULL ORDER BY 1, 2"""
 
 
 def coverage_window_trend(spark: SparkSession, source_dir: str, start: str = "2016-09",
-                          end: str = "2018-08") -> DataFrame:
+                          end: str = "2018-08",
+        mart: Mart | None = None) -> DataFrame:
     """Monthly revenue trend shown only for months in [start, end] ('yyyy-MM').
 
     Comparisons are computed over all data first; the window only hides
     months and never changes a value."""
     s_y, s_m = (int(x) for x in start.split("-"))
     e_y, e_m = (int(x) for x in end.split("-"))
-    trend = evaluate(Mart(spark, source_dir),
+    trend = evaluate((mart or Mart(spark, source_dir)),
                      ["total_revenue", "revenue_py", "revenue_yoy_pct"], by=["year", "month"])
     ym = F.col("year") * 100 + F.col("month")
     return trend.where(ym.between(s_y * 100 + s_m, e_y * 100 + e_m)).orderBy("year", "month")
@@ -212,10 +219,11 @@ KPI_DEFINITIONS = (
 )
 
 
-def kpi_scorecard(spark: SparkSession, source_dir: str, year: int = 2018) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, source_dir: str, year: int = 2018,
+        mart: Mart | None = None) -> DataFrame:
     """Five headline KPIs for a year: current, last year, change and a status colour."""
     measures = [m for k in KPI_DEFINITIONS for m in k[1:4]]
-    wide = evaluate(Mart(spark, source_dir), measures, by=[], where={"year": year})
+    wide = evaluate((mart or Mart(spark, source_dir)), measures, by=[], where={"year": year})
     rows = []
     for kpi, cur, prior, change, higher in KPI_DEFINITIONS:
         st = status(F.col(change), higher)
@@ -232,10 +240,11 @@ def kpi_scorecard(spark: SparkSession, source_dir: str, year: int = 2018) -> Dat
 
 # Slices -------------------------------------------------------------------
 
-def delivered_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivered_orders_by_status(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Orders per status beside the delivered-orders measure, whose own status
     condition replaces the row's status (so it is the same on every row)."""
-    return evaluate(Mart(spark, source_dir), ["total_orders", "delivered_orders"],
+    return evaluate((mart or Mart(spark, source_dir)), ["total_orders", "delivered_orders"],
                     by=["order_status"]).orderBy("order_status")
 
 
@@ -250,21 +259,23 @@ CATEGORY_METRICS = ("total_revenue", "total_orders_by_category", "average_order_
 
 
 def category_metric_breakdown(spark: SparkSession, source_dir: str,
-                              metrics: tuple[str, ...] = CATEGORY_METRICS) -> DataFrame:
+                              metrics: tuple[str, ...] = CATEGORY_METRICS,
+        mart: Mart | None = None) -> DataFrame:
     """Per English category, the switchable metrics in long form (category, metric, value).
 
     The order fact is not reached by category, so average order value divides
     category revenue by all orders."""
-    wide = evaluate(Mart(spark, source_dir), list(metrics), by=["product_category_english"])
+    wide = evaluate((mart or Mart(spark, source_dir)), list(metrics), by=["product_category_english"])
     items = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
              for m in metrics]
     return (wide.select("product_category_english", F.explode(F.array(*items)).alias("m"))
                 .select("product_category_english", "m.metric", "m.value"))
 
 
-def by_metric(spark: SparkSession, source_dir: str, metric: str, by: list[str]) -> DataFrame:
+def by_metric(spark: SparkSession, source_dir: str, metric: str, by: list[str],
+        mart: Mart | None = None) -> DataFrame:
     """One breakdown with a switchable metric (the dashboard's metric selector)."""
-    return evaluate(Mart(spark, source_dir), [metric], by=by).withColumnRenamed(metric, "value")
+    return evaluate((mart or Mart(spark, source_dir)), [metric], by=by).withColumnRenamed(metric, "value")
 
 
 CATEGORY_METRIC_BREAKDOWN_SQL = f"""WITH {MODEL_CTES},
@@ -278,13 +289,14 @@ UNION ALL SELECT cat, 'average_order_value', rev / (SELECT n FROM n) FROM c
 UNION ALL SELECT cat, 'total_freight_value', fr FROM c"""
 
 
-def revenue_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_decomposition(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Revenue drilled from category to seller state to customer state, with subtotals.
 
     One ``rollup`` pass: the hierarchy's subtotals come from the same
     partial aggregates, and null states stay ordinary members because the
     level is taken from ``grouping`` rather than from nulls."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     items = m.fact_order_items
     prod = m.dim_products.select(F.col("product_id").alias("_pid"), "product_category_english")
     sel = m.dim_sellers.select(F.col("seller_id").alias("_sid"), "seller_state")
@@ -318,13 +330,14 @@ FROM d GROUP BY ROLLUP (cat, ss, cs)"""
 
 
 def payment_mix(spark: SparkSession, source_dir: str, year: int | None = 2018,
-                customer_state: str | None = "SP") -> DataFrame:
+                customer_state: str | None = "SP",
+        mart: Mart | None = None) -> DataFrame:
     """Payment mix by type for orders chosen by purchase year and customer state.
 
     Payments reach only through their order: the selected order ids filter
     the payments with a semi-join, so an order's payments are never
     duplicated."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     orders = m.fact_orders.select("order_id", "customer_id", "order_date_key")
     if year is not None:
         orders = orders.where(m.in_calendar() & (F.year("order_date_key") == year))
@@ -354,9 +367,10 @@ SELECT payment_type, payment_rows, total_value,
 FROM p ORDER BY total_value DESC NULLS LAST, payment_type"""
 
 
-def regional_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+def regional_delivery(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per customer state: map label, orders, delivered orders, delay rate and mean days."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_orders", "delivered_orders", "delivery_delay_rate",
                      "avg_delivery_days"],
                     by=["customer_state", "state_location"]).orderBy("customer_state")
@@ -373,9 +387,10 @@ SELECT customer_state, coalesce(customer_state, '') || ', Brazil' AS state_locat
 FROM a ORDER BY 1"""
 
 
-def delivery_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_by_weekday(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Mean delivery days and orders by weekday of purchase, Monday first."""
-    out = evaluate(Mart(spark, source_dir), ["total_orders", "avg_delivery_days"],
+    out = evaluate((mart or Mart(spark, source_dir)), ["total_orders", "avg_delivery_days"],
                    by=["weekday_name", "weekday_number"])
     return out.select("weekday_name", "weekday_number",
                       F.col("total_orders").alias("order_count"), "avg_delivery_days"
@@ -389,9 +404,10 @@ SELECT strftime(order_date_key, '%A') AS weekday_name,
 FROM fact_orders WHERE {CAL} GROUP BY 1, 2 ORDER BY 2"""
 
 
-def estimated_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+def estimated_vs_actual(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per purchase month: mean promised days against mean actual days."""
-    out = evaluate(Mart(spark, source_dir),
+    out = evaluate((mart or Mart(spark, source_dir)),
                    ["total_orders", "avg_estimated_delivery_days", "avg_delivery_days"],
                    by=["year", "month"])
     return out.select("year", "month", "avg_estimated_delivery_days", "avg_delivery_days"
@@ -413,9 +429,10 @@ def review_trend_of(orders: DataFrame) -> DataFrame:
                   .orderBy("year", "month"))
 
 
-def review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_trend(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Mean of per-order mean review scores per purchase month, and reviewed orders."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     return review_trend_of(m.fact_orders.where(m.in_calendar()))
 
 
@@ -425,9 +442,10 @@ SELECT CAST(year(order_date_key) AS INTEGER) AS year, CAST(month(order_date_key)
 FROM fact_orders WHERE {CAL} GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
-def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_score_distribution(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Orders per whole review score (halves up); unreviewed orders in their own row, last."""
-    o = Mart(spark, source_dir).fact_orders_labelled
+    o = (mart or Mart(spark, source_dir)).fact_orders_labelled
     return (o.groupBy("review_score_whole").agg(F.count(F.lit(1)).alias("order_count"))
              .orderBy(F.asc_nulls_last("review_score_whole")))
 
@@ -437,10 +455,11 @@ SELECT review_score_whole, count(*) AS order_count FROM fact_orders
 GROUP BY 1 ORDER BY 1 NULLS LAST"""
 
 
-def satisfaction_by_speed(spark: SparkSession, source_dir: str) -> DataFrame:
+def satisfaction_by_speed(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Mean review score and orders per delivery-speed bucket, unknown last,
     over orders purchased inside the calendar."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     o = m.fact_orders_labelled.where(m.in_calendar())
     return (o.groupBy("delivery_bucket", "delivery_bucket_sort")
              .agg(F.count(F.lit(1)).alias("order_count"),
@@ -454,9 +473,10 @@ SELECT delivery_bucket, delivery_bucket_sort, count(*) AS order_count,
 FROM fact_orders WHERE {CAL} GROUP BY 1, 2 ORDER BY 2"""
 
 
-def seller_reach_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_reach_by_state(spark: SparkSession, source_dir: str,
+        mart: Mart | None = None) -> DataFrame:
     """Per seller state: sellers with a sale, distinct orders and revenue."""
-    return evaluate(Mart(spark, source_dir),
+    return evaluate((mart or Mart(spark, source_dir)),
                     ["total_sellers", "total_orders_by_category", "total_revenue"],
                     by=["seller_state"]).orderBy("seller_state")
 
@@ -468,13 +488,14 @@ FROM fact_order_items i JOIN sellers s ON i.seller_id = s.seller_id GROUP BY 1 O
 
 
 def executive_breakdowns(spark: SparkSession, source_dir: str,
-                         where: dict | None = None) -> DataFrame:
+                         where: dict | None = None,
+        mart: Mart | None = None) -> DataFrame:
     """Overview page data under the viewer's filters, in long form.
 
     Rows are (breakdown, member, measure, value): revenue, orders and order
     value by English category and by customer state, and orders per
     delivery bucket."""
-    m = Mart(spark, source_dir)
+    m = mart or Mart(spark, source_dir)
     parts = []
     for breakdown, by, measures in (
             ("category", "product_category_english",

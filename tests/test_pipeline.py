@@ -113,3 +113,20 @@ def test_quality_report_and_refresh_run(spark):
     assert report.where("check_name = 'table_shape'").count() == 18
     refreshed = pipeline.refresh_dashboard(spark, src, out).collect()
     assert {r.name for r in refreshed if r.kind == "report"} == set(pipeline.DASHBOARD_DATASETS)
+
+
+def test_reports_from_published_model_equal_rebuilt(spark):
+    from ordermart.plans import reports, analytics
+    from ordermart.plans.model import PublishedMart
+    src = data_dir("odd")
+    out = _scratch()
+    pipeline.publish_model(spark, src, out)
+    mart = PublishedMart(spark, src, out)
+    for job in (reports.kpi_scorecard, reports.regional_delivery, reports.monthly_revenue_trend,
+                analytics.revenue_by_category, reports.review_score_distribution):
+        stored = job(spark, src, mart=mart)
+        rebuilt = job(spark, src)
+        key = lambda r: tuple((v is None, str(v)) for v in r)
+        norm = lambda rows: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+                                    for r in rows), key=key)
+        assert norm(stored.collect()) == norm(rebuilt.collect()), job.__name__
