@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
                  T.ByteType, T.DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -74,27 +76,31 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    Quartiles use the exact ``percentile`` aggregate (linear interpolation at
-    position q*(count-1)); it merges per-task value counts, so its memory
-    follows the number of distinct values. ``approx_quartiles`` is the
-    bounded-memory alternative.
-    """
+    The moments come from one aggregate over the table; the quartiles from
+    ``exact_quantiles`` over the long (column, value) form, which never
+    gathers a column's distinct values in one task."""
     columns = columns or numeric_columns(df)
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, list(QUARTILES)).alias(f"{c}__q"),
                  F.max(x).alias(f"{c}__max")]
     one = df.agg(*aggs)
     items = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
         F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-        F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("p25"),
-        F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"),
-        F.col(f"{c}__max").alias("max")) for c in columns]
-    return unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"), ["table_name"], items)
+        F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in columns]
+    moments = unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"),
+                             ["table_name"], items)
+    long = unpivot_struct(df.select(F.lit(table).alias("table_name"), *columns), ["table_name"],
+                          [F.struct(F.lit(c).alias("column_name"),
+                                    F.col(c).cast("double").alias("value")) for c in columns])
+    q = exact_quantiles(long, ["table_name", "column_name"], "value")
+    return (moments.join(q, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "count", "mean", "std", "min",
+                    F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
+                    "max"))
 
 
 def to_micros(ts: Column) -> Column:
@@ -106,23 +112,28 @@ def from_micros(micros: Column) -> Column:
 
 
 def describe_temporal(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, min, exact quartiles and max of timestamp columns, as timestamps."""
+    """count, mean, min, exact quartiles and max of timestamp columns, as timestamps.
+
+    Quartiles are interpolated on the time line (microseconds from the epoch)."""
     aggs = []
     for c in columns:
         us = to_micros(F.col(c))
         aggs += [F.count(F.col(c)).alias(f"{c}__count"), F.avg(us).alias(f"{c}__mean"),
-                 F.min(F.col(c)).alias(f"{c}__min"),
-                 F.percentile(us, list(QUARTILES)).alias(f"{c}__q"),
-                 F.max(F.col(c)).alias(f"{c}__max")]
+                 F.min(F.col(c)).alias(f"{c}__min"), F.max(F.col(c)).alias(f"{c}__max")]
     one = df.agg(*aggs)
     items = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
         from_micros(F.col(f"{c}__mean")).alias("mean"), F.col(f"{c}__min").alias("min"),
-        from_micros(F.col(f"{c}__q")[0]).alias("p25"),
-        from_micros(F.col(f"{c}__q")[1]).alias("p50"),
-        from_micros(F.col(f"{c}__q")[2]).alias("p75"),
         F.col(f"{c}__max").alias("max")) for c in columns]
-    return unpivot_struct(one, [], items)
+    moments = unpivot_struct(one, [], items)
+    long = unpivot_struct(df.select(*columns), [],
+                          [F.struct(F.lit(c).alias("column_name"),
+                                    to_micros(F.col(c)).alias("value")) for c in columns])
+    q = exact_quantiles(long, ["column_name"], "value")
+    return (moments.join(q, ["column_name"], "left")
+            .select("column_name", "count", "mean", "min",
+                    from_micros(F.col("q0")).alias("p25"), from_micros(F.col("q1")).alias("p50"),
+                    from_micros(F.col("q2")).alias("p75"), "max"))
 
 
 def long_values(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

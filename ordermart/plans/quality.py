@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.times import parse_time, seconds_between
 from ..operators import profiling as P
 from ..operators.cleaning import repeated_key_marks
+from ..operators.quantiles import exact_quantiles
 from ..operators.star import distinct_orders
 from ..sources.schemas import (CLEAN_TABLES, DECLARED_LENGTHS, ORDER_TIME_COLUMNS,
                                PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES)
@@ -330,8 +331,8 @@ def delivery_days_outliers(spark: SparkSession, source_dir: str, n: int = 15,
     """Upper IQR fence on delivery days, orders above it, and the n largest values."""
     o = distinct_orders(Mart(spark, source_dir).clean_orders.select(
         "order_id", "delivery_time_days")).where(F.col("delivery_time_days").isNotNull())
-    q = o.agg(F.percentile("delivery_time_days", [0.25, 0.75]).alias("q")).select(
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75"))
+    q = exact_quantiles(o, [], "delivery_time_days", (0.25, 0.75)).select(
+        F.col("q0").alias("p25"), F.col("q1").alias("p75"))
     fence = q.select("p25", "p75",
                      (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
     with_fence = P.attach_scalars(o, fence)

@@ -26,7 +26,7 @@ from .landing import land_batches
 def _order_dates(batch: DataFrame) -> DataFrame:
     return (batch.select("order_id", date_key(parse_time("order_purchase_timestamp"))
                          .alias("order_date_key"))
-                 .dropDuplicates(["order_id"]))
+                 .distinct())
 
 
 def _item_money(batch: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def run_daily_revenue_streams(spark: SparkSession, orders_landing: str, items_la
 def daily_revenue_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily revenue and distinct orders with items, from everything landed so far."""
     orders = (spark.read.parquet(os.path.join(state_dir, "orders"))
-              .select("order_id", "order_date_key").dropDuplicates(["order_id"])
+              .select("order_id", "order_date_key").distinct()
               .where(F.col("order_date_key").isNotNull()))
     money = (spark.read.parquet(os.path.join(state_dir, "items"))
              .groupBy("order_id").agg(F.sum("cents").alias("cents"), F.sum("rest").alias("rest")))

@@ -46,7 +46,7 @@ def batch_contributions(orders: DataFrame, payments: DataFrame,
                         reviews: DataFrame) -> DataFrame:
     """One row per order id touched by the batch, with its additive roll-ups."""
     o = (clean_orders(orders).select("order_id", *ORDER_COLUMNS)
-         .dropDuplicates(["order_id"]).withColumn("has_order", F.lit(True)))
+         .distinct().withColumn("has_order", F.lit(True)))
     v = F.col("payment_value")
     cents = F.round(v * 100)
     p = (payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
