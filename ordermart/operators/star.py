@@ -3,10 +3,9 @@
 Grain and join discipline:
 
 - ``fact_orders`` has one row per order. Payments and reviews are rolled up
-  to the order *before* joining, so nothing fans out, and the de-duplicated
-  orders, the payment roll-up and the review roll-up are all hash-partitioned
-  on ``order_id``: the two left joins reuse that partitioning without
-  another exchange.
+  to the order *before* joining, so nothing fans out and each roll-up
+  shuffles one row per order; both roll-ups come out hash-partitioned on
+  ``order_id`` and join the orders without a further exchange of their own.
 - ``fact_order_items`` keeps every item of a known order; repeated order rows
   (exact copies) are collapsed first so an item is never doubled.
 - The calendar is generated from its bounds with ``range``, so its size is
