@@ -94,18 +94,19 @@ def calendar_attributes(df: DataFrame, date_col: str = "date_key") -> DataFrame:
 def distinct_orders(clean_orders: DataFrame) -> DataFrame:
     """One row per order id.
 
-    Rows sharing an order id are exact copies, so removing repeated whole
-    rows leaves one row per order. That runs as a hash aggregation with
-    map-side combining (many copies of one order collapse before the
-    shuffle), where keeping the first row per order id would need a
-    sort-based aggregation over every column."""
-    return clean_orders.distinct()
+    Rows sharing an order id are exact copies, so any copy stands for the
+    order. Keeping one row per id lets the optimizer prune every column a
+    consumer does not use, so scans and shuffles carry only what is needed;
+    the per-id aggregation runs map-side, so many copies of one order
+    collapse before the shuffle. Callers that already hold a narrow
+    projection can use ``distinct()`` (a hash aggregation) instead."""
+    return clean_orders.dropDuplicates(["order_id"])
 
 
 def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Items of known orders with the order's customer, purchase date and item total."""
-    orders = distinct_orders(clean_orders.select(
-        "order_id", "customer_id", "order_purchase_timestamp"))
+    # a narrow projection: copies collapse by a hash aggregation
+    orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp").distinct()
     o = orders.select(F.col("order_id").alias("_oid"), "customer_id",
                       date_key("order_purchase_timestamp").alias("order_date_key"))
     i = clean_items

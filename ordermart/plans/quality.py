@@ -14,7 +14,6 @@ from ..functions.times import parse_time, seconds_between
 from ..operators import profiling as P
 from ..operators.cleaning import repeated_key_marks
 from ..operators.quantiles import exact_quantiles
-from ..operators.star import distinct_orders
 from ..sources.schemas import (CLEAN_TABLES, DECLARED_LENGTHS, ORDER_TIME_COLUMNS,
                                PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES)
 from ..sources.tables import read_raw
@@ -299,8 +298,8 @@ def approval_gap_analysis(spark: SparkSession, source_dir: str, n: int = 15) ->
 
     The totals are a scalar subquery over all such orders; the list is a
     bounded top-n, so neither step gathers the orders in one place."""
-    o = distinct_orders(Mart(spark, source_dir).clean_orders.select(
-        "order_id", "order_approved_at", "order_delivered_carrier_date"))
+    o = Mart(spark, source_dir).clean_orders.select(
+        "order_id", "order_approved_at", "order_delivered_carrier_date").distinct()
     # strictly more than 7 days, at full precision
     over = F.timestamp_diff("MICROSECOND", F.col("order_delivered_carrier_date"),
                             F.col("order_approved_at")) > SUSPICIOUS_GAP_SECONDS * 1_000_000
@@ -329,8 +328,8 @@ FROM gaps ORDER BY gap_seconds DESC, order_id LIMIT 15"""
 def delivery_days_outliers(spark: SparkSession, source_dir: str, n: int = 15,
                            k: float = 1.5) -> DataFrame:
     """Upper IQR fence on delivery days, orders above it, and the n largest values."""
-    o = distinct_orders(Mart(spark, source_dir).clean_orders.select(
-        "order_id", "delivery_time_days")).where(F.col("delivery_time_days").isNotNull())
+    o = (Mart(spark, source_dir).clean_orders.select("order_id", "delivery_time_days")
+         .distinct().where(F.col("delivery_time_days").isNotNull()))
     q = exact_quantiles(o, [], "delivery_time_days", (0.25, 0.75)).select(
         F.col("q0").alias("p25"), F.col("q1").alias("p75"))
     fence = q.select("p25", "p75",
