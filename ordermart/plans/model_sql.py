@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the clean tables, dimensions and facts.
+"""Check SQL (DuckDB dialect) for the clean tables, dimensions and facts.
 
 These statements restate what the Spark jobs compute, over views named
 after the raw tables, so that tests can compare the two independently. The
-common table expressions are shared by the reference SQL of the analytical
+common table expressions are shared by the check SQL of the analytical
 queries and measures.
 """
 

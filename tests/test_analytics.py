@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql, ordered):
+def test_matches_check_sql(spark, folder, job, sql, ordered):
     src = data_dir(folder)
     check_against_sql(job(spark, src), sql, src, ordered=ordered)
