@@ -221,3 +221,22 @@ def attach_scalars(df: DataFrame, one_row: DataFrame, prefix: str = "") -> DataF
     out = df.withColumn("_attached", packed)
     return out.select(*df.columns, *[F.col(f"_attached.`{c}`").alias(prefix + c)
                                      for c in one_row.columns])
+
+
+def preview(df: DataFrame, n: int = 5, columns: list[str] | None = None,
+            order_by: list[str] | None = None) -> DataFrame:
+    """The first n rows by ``order_by`` (default: the first column), optionally
+    only some columns. A bounded top-n, so no task sorts the whole table."""
+    order_by = order_by or [df.columns[0]]
+    return df.orderBy(*order_by).select(*(columns or df.columns)).limit(n)
+
+
+def null_breakdown(df: DataFrame, column: str | Column, by: str) -> DataFrame:
+    """Rows where ``column`` is null, counted per value of ``by`` (null is its own group)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return df.where(c.isNull()).groupBy(by).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def rows_breaking(df: DataFrame, rule: Column, columns: list[str]) -> DataFrame:
+    """The rows where ``rule`` holds, with their evidence columns."""
+    return df.where(F.coalesce(rule, F.lit(False))).select(*columns)

@@ -26,7 +26,6 @@ prior-year value always sees the data a year earlier.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Callable

@@ -127,9 +127,8 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
 
 def null_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows without a valid delivery time, per status as written."""
-    o = Mart(spark, source_dir).clean_orders
-    return (o.where(F.col("order_delivered_customer_date").isNull())
-             .groupBy("order_status").agg(F.count(F.lit(1)).alias("row_count")))
+    return P.null_breakdown(Mart(spark, source_dir).clean_orders,
+                            "order_delivered_customer_date", "order_status")
 
 
 NULL_BREAKDOWN_SQL = f"""WITH {MODEL_CTES}
@@ -425,9 +424,8 @@ def validation_pass(spark: SparkSession, source_dir: str) -> DataFrame:
 def anomaly_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows marked delivered with no valid delivery time, times as raw text."""
     raw = read_raw(spark, source_dir, "order_headers")
-    return (raw.where((F.col("order_status") == "delivered")
-                      & parse_time("order_delivered_customer_date").isNull())
-               .select("order_id", "order_status", *ORDER_TIME_COLUMNS))
+    rule = (F.col("order_status") == "delivered") & parse_time("order_delivered_customer_date").isNull()
+    return P.rows_breaking(raw, rule, ["order_id", "order_status", *ORDER_TIME_COLUMNS])
 
 
 ANOMALY_ROWS_SQL = f"""
@@ -439,7 +437,7 @@ WHERE order_status = 'delivered' AND ({parsed_time_sql("order_delivered_customer
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The n raw order rows with the smallest order id, all columns as text."""
-    return read_raw(spark, source_dir, "order_headers").orderBy("order_id").limit(n)
+    return P.preview(read_raw(spark, source_dir, "order_headers"), n, order_by=["order_id"])
 
 
 PREVIEW_ROWS_SQL = "SELECT * FROM order_headers ORDER BY order_id LIMIT 5"

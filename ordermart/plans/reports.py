@@ -7,7 +7,6 @@ rules and filter reachability.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,6 +271,22 @@ def category_metric_breakdown(spark: SparkSession, source_dir: str,
                 .select("product_category_english", "m.metric", "m.value"))
 
 
+def trend(spark: SparkSession, source_dir: str, measures: list[str], grain: str = "month",
+          mart: Mart | None = None) -> DataFrame:
+    """The same trend by month or by quarter (the dashboard's time grain switch).
+
+    Years are always kept apart, since month or quarter labels alone would
+    merge them; prior-year and year-to-date measures work at either grain."""
+    if grain not in ("month", "quarter"):
+        raise ValueError("grain must be 'month' or 'quarter'")
+    out = evaluate(mart or Mart(spark, source_dir), measures, by=["year", grain])
+    if grain == "month":
+        lab = F.substring(F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM"), 1, 3)
+    else:
+        lab = L.quarter_label(grain)
+    return out.select("year", grain, lab.alias("period_label"), *measures).orderBy("year", grain)
+
+
 def by_metric(spark: SparkSession, source_dir: str, metric: str, by: list[str],
         mart: Mart | None = None) -> DataFrame:
     """One breakdown with a switchable metric (the dashboard's metric selector)."""

@@ -31,3 +31,23 @@ CASES = [
 def test_matches_check_sql(spark, folder, job, sql, ordered):
     src = data_dir(folder)
     check_against_sql(job(spark, src), sql, src, ordered=ordered)
+
+
+def test_trend_grains_agree_on_totals(spark):
+    src = data_dir("sf0.01")
+    months = R.trend(spark, src, ["total_revenue", "revenue_ytd"], "month").collect()
+    quarters = R.trend(spark, src, ["total_revenue", "revenue_ytd"], "quarter").collect()
+    by_year_m, by_year_q = {}, {}
+    for r in months:
+        by_year_m[r.year] = by_year_m.get(r.year, 0) + (r.total_revenue or 0)
+    for r in quarters:
+        by_year_q[r.year] = by_year_q.get(r.year, 0) + (r.total_revenue or 0)
+    assert by_year_m.keys() == by_year_q.keys()
+    for y in by_year_m:
+        assert abs(by_year_m[y] - by_year_q[y]) < 1e-6
+    assert {r.period_label for r in quarters} <= {"Q1", "Q2", "Q3", "Q4"}
+    assert "Jan" in {r.period_label for r in months}
+    # December year to date equals the year's revenue
+    dec = {r.year: r.revenue_ytd for r in months if r.month == 12}
+    for y, v in dec.items():
+        assert abs(v - by_year_m[y]) < 1e-6
