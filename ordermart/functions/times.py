@@ -26,13 +26,40 @@ def parse_time(c: Column | str) -> Column:
     return F.when(c.rlike(TIME_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the wall clock of a TIMESTAMP_NTZ.
+
+    Built from the value's own date and time-of-day fields, so it does not
+    depend on the session time zone: differences are plain wall-clock
+    differences even across daylight-saving changes."""
+    t = _c(ts)
+    days = F.unix_date(F.to_date(t)).cast("long")
+    secs = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    frac = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * MICROS_PER_DAY + secs * 1_000_000 + frac
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """TIMESTAMP_NTZ for wall-clock microseconds from 1970-01-01 00:00:00."""
+    us = micros.cast("long")
+    days = F.floor(us / F.lit(MICROS_PER_DAY)).cast("int")
+    rest = us - days.cast("long") * MICROS_PER_DAY
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    midnight = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                    F.lit(0), F.lit(0), F.lit(0))
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest / 1_000_000)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock microseconds from start to end."""
+    return wall_micros(end) - wall_micros(start)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed days from start to end, rounded down, as a double.
 
-    One second short of 8 days gives 7; two hours before the start gives -1.
-    """
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("double")
+    One second short of 8 days gives 7; two hours before the start gives -1."""
+    return F.floor(micros_between(start, end) / F.lit(MICROS_PER_DAY)).cast("double")
 
 
 def calendar_days(start: Column | str, end: Column | str) -> Column:
@@ -41,8 +68,10 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole wall-clock seconds from start to end (towards zero)."""
+    us = micros_between(start, end)
+    return (F.when(us >= 0, F.floor(us / 1_000_000)).otherwise(F.ceil(us / 1_000_000))
+            ).cast("long")
 
 
 def date_key(c: Column | str) -> Column:

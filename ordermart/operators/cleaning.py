@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import elapsed_days, parse_time
+from ..functions.times import elapsed_days, micros_between, parse_time
 from ..sources.schemas import CLEAN_TABLES, FLAG_COLUMNS, ORDER_TIME_COLUMNS
 
 SUSPICIOUS_APPROVAL_DAYS = 7
@@ -36,8 +36,7 @@ def clean_orders(orders: DataFrame, suspicious_days: int = SUSPICIOUS_APPROVAL_D
         "order_id", "customer_id", "order_status",
         *[parse_time(c).alias(c) for c in ORDER_TIME_COLUMNS])
     days = elapsed_days("order_purchase_timestamp", "order_delivered_customer_date")
-    gap = F.timestamp_diff("MICROSECOND", F.col("order_delivered_carrier_date"),
-                           F.col("order_approved_at"))
+    gap = micros_between("order_delivered_carrier_date", "order_approved_at")
     return parsed.select(
         "*",
         _flag((F.col("order_status") == DELIVERED)

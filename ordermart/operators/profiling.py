@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.times import from_wall_micros, wall_micros
 from .quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
@@ -20,11 +21,6 @@ NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortTy
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def epoch_ntz() -> Column:
-    """The epoch as TIMESTAMP_NTZ; times are measured from it in microseconds."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -104,11 +100,11 @@ def describe_numeric(df: DataFrame, table: str, columns: list[str] | None = None
 
 
 def to_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
+    return wall_micros(ts)
 
 
 def from_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.round(micros).cast("long"), epoch_ntz())
+    return from_wall_micros(F.round(micros))
 
 
 def describe_temporal(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import parse_time, seconds_between
+from ..functions.times import micros_between, parse_time, seconds_between
 from ..operators import profiling as P
 from ..operators.cleaning import repeated_key_marks
 from ..operators.quantiles import exact_quantiles
@@ -300,8 +300,8 @@ def approval_gap_analysis(spark: SparkSession, source_dir: str, n: int = 15) ->
     o = Mart(spark, source_dir).clean_orders.select(
         "order_id", "order_approved_at", "order_delivered_carrier_date").distinct()
     # strictly more than 7 days, at full precision
-    over = F.timestamp_diff("MICROSECOND", F.col("order_delivered_carrier_date"),
-                            F.col("order_approved_at")) > SUSPICIOUS_GAP_SECONDS * 1_000_000
+    over = micros_between("order_delivered_carrier_date",
+                          "order_approved_at") > SUSPICIOUS_GAP_SECONDS * 1_000_000
     gaps = (o.where(F.col("order_delivered_carrier_date") < F.col("order_approved_at"))
              .select("order_id",
                      seconds_between("order_delivered_carrier_date", "order_approved_at")

@@ -110,3 +110,33 @@ def test_dim_date_bounds(spark):
     assert first.weekday_name == "Friday" and first.month_name == "January"
     assert first.is_weekend == 0
     assert d.where("date_key = DATE'2016-01-02'").first().is_weekend == 1
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark):
+    from ordermart.operators import profiling
+    # 2017-10-15 00:30 did not exist on São Paulo clocks (daylight saving began),
+    # and 2018-02-17 23:30 happened twice there
+    rows = SEVEN_ORDERS + [
+        ("o9", "c9", "delivered", "2017-10-14 12:00:00", "2017-10-15 00:30:00",
+         "2017-10-15 00:30:00", "2017-10-22 11:59:59", "2017-11-01 00:00:00"),
+        ("o10", "c10", "delivered", "2018-02-17 23:30:00", "2018-02-17 23:30:00",
+         "2018-02-18 00:10:00", "2018-02-25 23:29:59", "2018-03-01 00:00:00")]
+
+    def run():
+        orders = cleaning.clean_orders(_orders(spark, rows))
+        clean = sorted(tuple(r) for r in orders.collect())
+        temporal = sorted(tuple(r) for r in profiling.describe_temporal(
+            orders, ["order_purchase_timestamp", "order_approved_at"]).collect())
+        return clean, temporal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
+    days = {r[0]: r[10] for r in utc[0]}
+    assert days["o9"] == 7.0 and days["o10"] == 7.0
