@@ -109,7 +109,13 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: str, orders: Data
         F.when(add, F.array_union(F.coalesce(F.col("c_applied"), F.array().cast("array<string>")),
                                   F.array(F.lit(batch_id))))
          .otherwise(F.col("c_applied")).alias("applied"),
-        F.coalesce("c_bucket", "bucket").alias("bucket"))
+        # a table written with another bucket count would place orders in
+        # other buckets and duplicate them: refuse instead
+        F.when(F.col("c_order_id").isNotNull()
+               & (F.col("c_bucket") != _bucket("c_order_id", buckets)),
+               F.raise_error(F.lit(f"stored order fact was written with a bucket count "
+                                   f"other than {buckets}")))
+         .otherwise(F.coalesce("c_bucket", "bucket")).cast("int").alias("bucket"))
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table_dir))
