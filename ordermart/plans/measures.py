@@ -334,8 +334,6 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
                              "optionally one of 'quarter' or 'month', and no other date column")
         if set(date_where) - {"year", *PERIOD_COLUMNS}:
             raise ValueError("date filters with time intelligence must be on year/quarter/month")
-        if set(by) - set(DATE_COLUMNS):
-            raise ValueError("prior-year and year-to-date measures group by date columns only")
         grain = periods[0] if periods else None
 
     # internal grouping keys: with time intelligence, year and the period are
@@ -399,19 +397,57 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
     return result.where(any_value)
 
 
+def _calendar_periods(mart: Mart, grain: str | None) -> tuple[int, int, int]:
+    """(periods per year, first period of the first year, last period of the last year)."""
+    start, end = mart.calendar_start, mart.calendar_end
+    if grain == "month":
+        return 12, start.month, end.month
+    if grain == "quarter":
+        return 4, (start.month - 1) // 3 + 1, (end.month - 1) // 3 + 1
+    return 1, 1, 1
+
+
+def _in_calendar_periods(mart: Mart, grain: str | None) -> Column:
+    per_year, first, last = _calendar_periods(mart, grain)
+    key = F.col("year") * 100 + (F.col(grain) if grain else F.lit(1))
+    return key.between(mart.calendar_start.year * 100 + first,
+                       mart.calendar_end.year * 100 + last)
+
+
 def _time_shift(mart: Mart, agg: DataFrame, grp: _Group, grain: str | None) -> DataFrame:
-    """Lay period aggregates over the dense calendar, then add YTD and prior-year."""
+    """Add year-to-date and prior-year values to period aggregates.
+
+    Without other grouping keys the aggregates are laid over the dense
+    calendar of periods. With other keys (a category, a state), each member
+    and year gets every period from its first one with data to the year's
+    last calendar period (a series of at most 12 per member and year, so
+    year-to-date carries through empty periods), and the prior year is a
+    full outer join on (member, year - 1, period), so a period that only had
+    sales a year earlier still shows its comparison."""
     bases = grp.bases
     periods = ["year"] + ([grain] if grain else [])
-    cal = mart.dim_date.select(*periods).distinct()
-    dense = _null_safe_join(cal, agg, periods, "left")
+    others = [k for k in grp.by if k not in periods]
+    wants_ytd = any(grp.variants[b] & {"ytd", "ytd_py"} for b in bases)
+    if not others:
+        cal = mart.dim_date.select(*periods).distinct()
+        dense = _null_safe_join(cal, agg, periods, "left")
+    elif wants_ytd and grain:
+        per_year, _, last = _calendar_periods(mart, grain)
+        year_end = F.when(F.col("year") == mart.calendar_end.year, F.lit(last)) \
+                    .otherwise(F.lit(per_year))
+        spans = agg.groupBy(*others, "year").agg(F.min(grain).alias("_first"))
+        grid = spans.select(*others, "year",
+                            F.explode(F.sequence(F.col("_first"), year_end)).alias(grain))
+        dense = _null_safe_join(grid, agg, [*others, *periods], "left")
+    else:
+        dense = agg
     for base in bases:
         vs = grp.variants[base]
         if vs & {"ytd", "ytd_py"}:
             if not BASES[base].additive:
                 raise ValueError(f"{base} is not additive over periods")
             if grain:
-                w = (Window.partitionBy("year").orderBy(grain)
+                w = (Window.partitionBy(*others, "year").orderBy(grain)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
                 dense = dense.withColumn(_v(base, "ytd"), F.sum(base).over(w))
             else:
@@ -424,10 +460,14 @@ def _time_shift(mart: Mart, agg: DataFrame, grp: _Group, grain: str | None) -> D
         if "ytd_py" in vs:
             prior_cols.append((_v(base, "ytd"), _v(base, "ytd_py")))
     if prior_cols:
-        prior = dense.select((F.col("year") + 1).alias("year"),
+        prior = dense.select(*others, (F.col("year") + 1).alias("year"),
                              *([F.col(grain)] if grain else []),
                              *[F.col(src).alias(dst) for src, dst in prior_cols])
-        dense = _null_safe_join(dense, prior, periods, "left")
+        if others:
+            dense = _null_safe_join(dense, prior, [*others, *periods], "full")
+            dense = dense.where(_in_calendar_periods(mart, grain))
+        else:
+            dense = _null_safe_join(dense, prior, periods, "left")
     return dense
 
 

@@ -155,3 +155,44 @@ def test_kpi_scorecard(mart, spark):
     assert kpis["delivery_delay_rate"].color == "#FF5C5C"
     empty = reports.kpi_scorecard(spark, mart.source_dir, 2030).collect()
     assert len(empty) == 5 and all(r.current_value is None for r in empty)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_time_intelligence_by_state_matches_brute_force(spark, folder):
+    from pyspark.sql import functions as F
+
+    from .conftest import data_dir
+    m = Mart(spark, data_dir(folder))
+    out = evaluate(m, ["total_revenue", "revenue_ytd", "revenue_py", "revenue_yoy_pct"],
+                   by=["year", "month", "customer_state"]).collect()
+    rows = (m.fact_order_items.where(m.in_calendar())
+            .join(m.dim_customers.select("customer_id", "customer_state"), "customer_id")
+            .select(F.year("order_date_key").alias("y"), F.month("order_date_key").alias("m"),
+                    "customer_state", "item_total").collect())
+    rev = {}
+    for r in rows:
+        k = (r.customer_state, r.y, r.m)
+        if r.item_total is None:
+            rev.setdefault(k, None)
+        else:
+            rev[k] = (rev.get(k) or 0.0) + r.item_total
+    expected = {}
+    for state in {k[0] for k in rev}:
+        for y in (2016, 2017, 2018):
+            ytd = None
+            for mo in range(1, 13):
+                cur = rev.get((state, y, mo))
+                if cur is not None:
+                    ytd = (ytd or 0.0) + cur
+                py = rev.get((state, y - 1, mo))
+                if cur is None and ytd is None and py is None:
+                    continue
+                diff = None if cur is None and py is None else (cur or 0.0) - (py or 0.0)
+                yoy = None if not py else diff / py
+                expected[(state, y, mo)] = (cur, ytd, py, yoy)
+    got = {(r.customer_state, r.year, r.month): (r.total_revenue, r.revenue_ytd, r.revenue_py,
+                                                 r.revenue_yoy_pct) for r in out}
+    assert got.keys() == expected.keys()
+    for k, want in expected.items():
+        for a, b in zip(got[k], want):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-6), (k, got[k], want)
