@@ -355,7 +355,7 @@ def payment_mix(spark: SparkSession, source_dir: str, year: int | None = 2018,
     m = mart or Mart(spark, source_dir)
     orders = m.fact_orders.select("order_id", "customer_id", "order_date_key")
     if year is not None:
-        orders = orders.where(m.in_calendar() & (F.year("order_date_key") == year))
+        orders = orders.where(F.year("order_date_key") == year)
     if customer_state is not None:
         cust = m.raw("customers").select(F.col("customer_id").alias("_cid"), "customer_state")
         orders = (orders.join(cust, orders["customer_id"] == cust["_cid"], "inner")
@@ -374,7 +374,7 @@ def payment_mix(spark: SparkSession, source_dir: str, year: int | None = 2018,
 
 PAYMENT_MIX_SQL = f"""WITH {MODEL_CTES},
 sel AS (SELECT o.order_id FROM fact_orders o JOIN customers c ON o.customer_id = c.customer_id
-        WHERE o.{CAL} AND year(o.order_date_key) = 2018 AND c.customer_state = 'SP'),
+        WHERE year(o.order_date_key) = 2018 AND c.customer_state = 'SP'),
 p AS (SELECT payment_type, count(*) AS payment_rows, sum(payment_value) AS total_value
       FROM order_payments WHERE order_id IN (SELECT order_id FROM sel) GROUP BY 1)
 SELECT payment_type, payment_rows, total_value,
