@@ -196,3 +196,29 @@ def test_time_intelligence_by_state_matches_brute_force(spark, folder):
     for k, want in expected.items():
         for a, b in zip(got[k], want):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-6), (k, got[k], want)
+
+
+def test_filters_reach_only_their_facts(mart):
+    sp = by_year_where(mart, ["total_revenue", "total_orders", "average_order_value"],
+                       {"customer_state": "SP"})
+    # customers reach both facts: o1 in 2017; o3, o5 and o6 in 2018
+    assert (sp[2017].total_revenue, sp[2017].total_orders) == (165.0, 1)
+    assert (sp[2018].total_revenue, sp[2018].total_orders) == (374.0, 3)
+    assert sp[2018].average_order_value == pytest.approx(374 / 3)
+    alpha = evaluate(mart, ["total_revenue", "total_orders"],
+                     where={"product_category_english": "alpha"}).first()
+    # a category filter does not reach the order fact
+    assert (alpha.total_revenue, alpha.total_orders) == (484.0, 7)
+    several = evaluate(mart, ["total_revenue"],
+                       where={"product_category_english": ["alpha", "unknown"]}).first()
+    assert several.total_revenue == 484.0 + 330.0 + 55.0 + 44.0
+
+
+def test_own_filter_replaces_a_filter_on_the_same_column(mart):
+    r = evaluate(mart, ["total_orders", "delivered_orders"],
+                 where={"order_status": "canceled"}).first()
+    assert (r.total_orders, r.delivered_orders) == (2, 5)
+
+
+def by_year_where(mart, measures, where):
+    return {r.year: r for r in evaluate(mart, measures, by=["year"], where=where).collect()}
