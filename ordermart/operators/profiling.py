@@ -236,3 +236,54 @@ def null_breakdown(df: DataFrame, column: str | Column, by: str) -> DataFrame:
 def rows_breaking(df: DataFrame, rule: Column, columns: list[str]) -> DataFrame:
     """The rows where ``rule`` holds, with their evidence columns."""
     return df.where(F.coalesce(rule, F.lit(False))).select(*columns)
+
+
+def fused_profile(df: DataFrame, table: str, hygiene_columns: tuple[str, ...] = (),
+                  rules: dict[str, Column] | None = None) -> DataFrame:
+    """Every single-pass statistic of a table from one scan, in long form.
+
+    Rows are (check_name, table_name, column_name, metric, value): the row
+    count; per column the non-null and null counts, the longest text and,
+    for numbers, mean, sample deviation, minimum and maximum; edge-space or
+    case dirt for ``hygiene_columns``; and the rows breaking each rule."""
+    rules = rules or {}
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    items = [("table_shape", None, "row_count", "__rows")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        aggs.append(F.count(c).alias(f"__n{i}"))
+        items += [("column_profile", f.name, "non_null_count", f"__n{i}")]
+        if isinstance(f.dataType, T.StringType):
+            aggs.append(F.max(F.char_length(c)).alias(f"__l{i}"))
+            items.append(("column_profile", f.name, "max_length", f"__l{i}"))
+        if isinstance(f.dataType, NUMERIC_TYPES):
+            x = c.cast("double")
+            aggs += [F.avg(x).alias(f"__a{i}"), F.stddev_samp(x).alias(f"__s{i}"),
+                     F.min(x).alias(f"__lo{i}"), F.max(x).alias(f"__hi{i}")]
+            items += [("numeric_profile", f.name, "mean", f"__a{i}"),
+                      ("numeric_profile", f.name, "std", f"__s{i}"),
+                      ("numeric_profile", f.name, "min", f"__lo{i}"),
+                      ("numeric_profile", f.name, "max", f"__hi{i}")]
+    for j, name in enumerate(hygiene_columns):
+        c = F.col(name)
+        aggs.append(F.count_if(c.isNotNull() & (c != normalized_text(c))).alias(f"__h{j}"))
+        items.append(("text_hygiene", name, "dirty_count", f"__h{j}"))
+    for k, (name, rule) in enumerate(rules.items()):
+        aggs.append(F.count_if(F.coalesce(rule, F.lit(False))).alias(f"__r{k}"))
+        items.append(("rule_violation", name, "violating_rows", f"__r{k}"))
+    one = df.agg(*aggs)
+    structs = [F.struct(F.lit(check).alias("check_name"),
+                        F.lit(column).cast("string").alias("column_name"),
+                        F.lit(metric).alias("metric"), F.col(src).cast("double").alias("value"))
+               for check, column, metric, src in items]
+    structs.append(F.struct(F.lit("table_shape").alias("check_name"),
+                            F.lit(None).cast("string").alias("column_name"),
+                            F.lit("column_count").alias("metric"),
+                            F.lit(float(len(df.columns))).alias("value")))
+    nulls = [F.struct(F.lit("null_count").alias("check_name"), F.lit(f.name).alias("column_name"),
+                      F.lit("null_count").alias("metric"),
+                      (F.col("__rows") - F.col(f"__n{i}")).cast("double").alias("value"))
+             for i, f in enumerate(df.schema.fields)]
+    return unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"), ["table_name"],
+                          structs + nulls).select("check_name", "table_name", "column_name",
+                                                  "metric", "value")

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import flag_totals
+from ..operators import profiling as P
 from ..operators.profiling import attach_scalars, union_all
+from ..operators.quantiles import exact_quantiles
 from ..session import work_dir
 from ..sources import csv_io, warehouse
-from ..sources.schemas import CLEAN_TABLES, clean_schema
+from ..sources.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema
+from ..sources.tables import read_raw
 from . import analytics, measures, quality, reports
 from .model import Mart, PublishedMart
 
@@ -134,7 +137,11 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """All profiles and checks of the raw tables as one long findings table:
-    (check_name, table_name, column_name, metric, value)."""
+    (check_name, table_name, column_name, metric, value).
+
+    Single-pass statistics are fused into one aggregate per table, and the
+    exact quartiles of all numeric columns share one distributed pass, so
+    each raw table is scanned a handful of times rather than once per check."""
     def longform(df: DataFrame, check: str, table: str | None, column: str | None,
                  metrics: list[str]) -> DataFrame:
         t = F.col(table) if table else F.lit(None).cast("string")
@@ -146,24 +153,28 @@ def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.explode(F.array(*items)).alias("x"))
                   .select("check_name", "table_name", "column_name", "x.metric", "x.value"))
 
-    parts = [
-        longform(quality.table_shapes(spark, source_dir), "table_shape", "table_name", None,
-                 ["row_count", "column_count"]),
-        longform(quality.column_profile(spark, source_dir), "column_profile", "table_name",
-                 "column_name", ["non_null_count", "max_length"]),
-        longform(quality.describe_numeric(spark, source_dir), "numeric_profile", "table_name",
-                 "column_name", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        longform(quality.null_counts(spark, source_dir), "null_count", "table_name",
-                 "column_name", ["null_count"]),
+    raw = {t: read_raw(spark, source_dir, t) for t in RAW_TABLES}
+    hygiene = {}
+    for t, c in quality.HYGIENE_COLUMNS:
+        hygiene.setdefault(t, []).append(c)
+    rules = quality.value_rules()
+    rules.setdefault("order_headers", {}).update(quality.sequence_rules(parsed=False))
+    # one scan per table for every single-pass statistic
+    parts = [P.fused_profile(df, t, tuple(hygiene.get(t, ())), rules.get(t))
+             for t, df in raw.items()]
+    # exact quartiles of every numeric column in one distributed pass
+    numeric = P.union_all([
+        P.unpivot_struct(raw[t].select(F.lit(t).alias("table_name"), *cols), ["table_name"],
+                         [F.struct(F.lit(c).alias("column_name"),
+                                   F.col(c).cast("double").alias("value")) for c in cols])
+        for t in quality.NUMERIC_PROFILE_TABLES
+        for cols in [P.numeric_columns(raw[t])] if cols])
+    q = exact_quantiles(numeric, ["table_name", "column_name"], "value")
+    parts.append(longform(q.withColumnsRenamed({"q0": "p25", "q1": "p50", "q2": "p75"}),
+                          "numeric_profile", "table_name", "column_name", ["p25", "p50", "p75"]))
+    parts += [
         longform(quality.duplicate_counts(spark, source_dir), "duplicates", "table_name",
                  "subset", ["surplus_rows", "repeated_keys"]),
-        longform(quality.text_hygiene(spark, source_dir), "text_hygiene", "table_name",
-                 "column_name", ["dirty_count", "null_count"]),
-        longform(quality.rule_violations(spark, source_dir), "rule_violation", "table_name",
-                 "rule_name", ["violating_rows"]),
-        longform(quality.sequence_violations(spark, source_dir)
-                 .withColumn("t", F.lit("order_headers")), "sequence_violation", "t",
-                 "rule_name", ["violating_rows"]),
         longform(quality.key_constraints(spark, source_dir)
                  .withColumn("cc", F.concat_ws(":", "column_name", "check_name")),
                  "key_constraint", "table_name", "cc", ["violations"]),

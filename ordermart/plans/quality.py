@@ -238,24 +238,26 @@ TEXT_HYGIENE_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}" for t, c in HYGIENE_COLUMNS)
 
 
+def value_rules() -> dict[str, dict]:
+    """Simple value rules per raw table; a null value breaks no rule."""
+    c = F.col
+    return {
+        "order_items": {"negative_price": c("price") < 0,
+                        "negative_freight": c("freight_value") < 0},
+        "order_payments": {"zero_installments": c("payment_installments") == 0,
+                           "zero_payment_value": c("payment_value") == 0},
+        "products": {"zero_weight": c("product_weight_g") == 0,
+                     "zero_dimension": (F.coalesce(c("product_length_cm") == 0, F.lit(False))
+                                        | F.coalesce(c("product_height_cm") == 0, F.lit(False))
+                                        | F.coalesce(c("product_width_cm") == 0, F.lit(False)))},
+    }
+
+
 def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking simple value rules; a null value breaks no rule."""
-    items = read_raw(spark, source_dir, "order_items")
-    pays = read_raw(spark, source_dir, "order_payments")
-    prods = read_raw(spark, source_dir, "products")
-    c = F.col
-    return P.union_all([
-        P.count_rules(items, "order_items", {
-            "negative_price": c("price") < 0, "negative_freight": c("freight_value") < 0}),
-        P.count_rules(pays, "order_payments", {
-            "zero_installments": c("payment_installments") == 0,
-            "zero_payment_value": c("payment_value") == 0}),
-        P.count_rules(prods, "products", {
-            "zero_weight": c("product_weight_g") == 0,
-            "zero_dimension": (F.coalesce(c("product_length_cm") == 0, F.lit(False))
-                               | F.coalesce(c("product_height_cm") == 0, F.lit(False))
-                               | F.coalesce(c("product_width_cm") == 0, F.lit(False)))}),
-    ]).select("table_name", "rule_name", "violating_rows")
+    return P.union_all([P.count_rules(read_raw(spark, source_dir, t), t, rules)
+                        for t, rules in value_rules().items()]
+                       ).select("table_name", "rule_name", "violating_rows")
 
 
 RULE_VIOLATIONS_SQL = """
@@ -269,15 +271,20 @@ UNION ALL SELECT 'products', 'zero_dimension', count(*) FILTER (
   WHERE product_length_cm = 0 OR product_height_cm = 0 OR product_width_cm = 0) FROM products"""
 
 
+def sequence_rules(parsed: bool = True) -> dict:
+    """Impossible time orders of an order row; ``parsed=False`` parses the raw text."""
+    t = (lambda c: F.col(c)) if parsed else parse_time
+    return {
+        "delivered_before_purchase":
+            t("order_delivered_customer_date") < t("order_purchase_timestamp"),
+        "shipped_before_approval": t("order_delivered_carrier_date") < t("order_approved_at"),
+    }
+
+
 def sequence_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows delivered before purchase, or handed to the carrier before approval."""
     o = Mart(spark, source_dir).clean_orders
-    c = F.col
-    return P.count_rules(o, "order_headers", {
-        "delivered_before_purchase":
-            c("order_delivered_customer_date") < c("order_purchase_timestamp"),
-        "shipped_before_approval": c("order_delivered_carrier_date") < c("order_approved_at"),
-    }).select("rule_name", "violating_rows")
+    return P.count_rules(o, "order_headers", sequence_rules()).select("rule_name", "violating_rows")
 
 
 SEQUENCE_VIOLATIONS_SQL = f"""WITH {MODEL_CTES}

@@ -130,3 +130,28 @@ def test_reports_from_published_model_equal_rebuilt(spark):
         norm = lambda rows: sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r)
                                     for r in rows), key=key)
         assert norm(stored.collect()) == norm(rebuilt.collect()), job.__name__
+
+
+def test_quality_report_agrees_with_separate_checks(spark):
+    from ordermart.plans import quality
+    src = data_dir("odd")
+    report = pipeline.quality_findings(spark, src)
+    got = {(r.check_name, r.table_name, r.column_name, r.metric): r.value
+           for r in report.collect()}
+    for r in quality.null_counts(spark, src).collect():
+        assert got[("null_count", r.table_name, r.column_name, "null_count")] == r.null_count
+    for r in quality.rule_violations(spark, src).collect():
+        assert got[("rule_violation", r.table_name, r.rule_name, "violating_rows")] == \
+            r.violating_rows
+    for r in quality.sequence_violations(spark, src).collect():
+        assert got[("rule_violation", "order_headers", r.rule_name, "violating_rows")] == \
+            r.violating_rows
+    for r in quality.text_hygiene(spark, src).collect():
+        assert got[("text_hygiene", r.table_name, r.column_name, "dirty_count")] == r.dirty_count
+    for r in quality.describe_numeric(spark, src).collect():
+        for metric in ("mean", "min", "max", "p25", "p50", "p75"):
+            want = r[metric]
+            have = got[("numeric_profile", r.table_name, r.column_name, metric)]
+            assert (want is None and have is None) or abs(have - want) <= 1e-9 * max(1, abs(want))
+    for r in quality.table_shapes(spark, src).collect():
+        assert got[("table_shape", r.table_name, None, "row_count")] == r.row_count
