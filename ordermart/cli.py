@@ -17,6 +17,7 @@ import sys
 
 from .plans import analytics, approx, measures, model, pipeline, quality, reports
 from .session import build_session
+from .sources.outputs import guarded_write
 
 JOBS = {
     # model
@@ -97,7 +98,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, app_name=f"ordermart-{args.job}")
     result = JOBS[args.job](spark, args.source)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        guarded_write(spark, args.output,
+                      lambda: result.write.mode("overwrite").parquet(args.output))
     else:
         result.show(args.show, truncate=False)
     return 0

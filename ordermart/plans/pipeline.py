@@ -20,6 +20,7 @@ from ..operators.profiling import attach_scalars, union_all
 from ..operators.quantiles import exact_quantiles
 from ..session import work_dir
 from ..sources import csv_io, warehouse
+from ..sources.outputs import guarded_write
 from ..sources.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema
 from ..sources.tables import read_raw
 from . import analytics, measures, quality, reports
@@ -33,7 +34,8 @@ def write_clean_tables(spark: SparkSession, source_dir: str, out_dir: str) -> Da
     """Write the eight clean tables as Parquet and report flag totals from what was written."""
     m = Mart(spark, source_dir)
     for t, df in m.clean().items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, t))
+        path = os.path.join(out_dir, t)
+        guarded_write(spark, path, lambda: df.write.mode("overwrite").parquet(path))
     stored = {t: spark.read.parquet(os.path.join(out_dir, t)) for t in CLEAN_TABLES}
     return flag_totals(stored)
 
@@ -197,7 +199,8 @@ def quality_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_quality_report(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Profile and check every raw table, store one findings report, return it."""
     path = os.path.join(out_dir, "data_quality_report")
-    quality_findings(spark, source_dir).coalesce(1).write.mode("overwrite").parquet(path)
+    findings = quality_findings(spark, source_dir).coalesce(1)
+    guarded_write(spark, path, lambda: findings.write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
 

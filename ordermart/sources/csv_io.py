@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .outputs import guarded_write
 from .schemas import RAW_SCHEMAS, RAW_TABLES
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -49,8 +50,9 @@ def write_csv(df: DataFrame, path: str) -> int:
 
     Returns the number of rows written, counted while writing."""
     obs = Observation()
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    guarded_write(df.sparkSession, path,
+                  lambda: out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
     return int(obs.get["rows"])
 
 
@@ -66,7 +68,8 @@ def ingest_raw_csv(spark: SparkSession, csv_dir: str, out_dir: str,
     for t in tables:
         df = read_csv(spark, os.path.join(csv_dir, t), RAW_SCHEMAS[t])
         obs = Observation()
-        (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-           .write.mode("overwrite").parquet(os.path.join(out_dir, t)))
+        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        path = os.path.join(out_dir, t)
+        guarded_write(spark, path, lambda: out.write.mode("overwrite").parquet(path))
         results.append((t, int(obs.get["rows"]), len(df.columns)))
     return spark.createDataFrame(results, "table_name string, rows_read long, column_count int")

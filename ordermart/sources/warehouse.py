@@ -20,6 +20,8 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from .outputs import guarded_write
+
 LOAD_COLUMN = "load_id"
 
 
@@ -38,10 +40,10 @@ def append_load(df: DataFrame, path: str, load_id: str) -> int:
     """Append ``df`` to the table at ``path`` as load ``load_id``; re-running
     the same load replaces it. Returns the rows written."""
     obs = Observation()
-    (df.withColumn(LOAD_COLUMN, F.lit(load_id))
-       .observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(LOAD_COLUMN).parquet(path))
+    out = df.withColumn(LOAD_COLUMN, F.lit(load_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
+    guarded_write(df.sparkSession, path,
+                  lambda: out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                             .partitionBy(LOAD_COLUMN).parquet(path))
     return int(obs.get["rows"])
 
 
@@ -67,7 +69,7 @@ def replace_table(df: DataFrame, path: str, date_col: str | None = None,
     else:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("overwrite")
-    writer.parquet(path)
+    guarded_write(df.sparkSession, path, lambda: writer.parquet(path))
     return int(obs.get["rows"])
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..sources.outputs import guarded_write
 
 BATCH_COLUMN = "batch_id"
 
@@ -22,13 +25,12 @@ def land_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
     ``transform`` shapes (and may pre-aggregate) each micro-batch before it
     is written."""
-    from pyspark.sql import functions as F
-
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        (out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN).parquet(table_dir))
+        guarded_write(batch.sparkSession, table_dir, lambda: (
+            out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(BATCH_COLUMN).parquet(table_dir)))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if until_caught_up:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_orders
 from ..session import work_dir
+from ..sources.outputs import guarded_write
 
 BUCKETS = 64
 ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp",
@@ -117,8 +118,9 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: str, orders: Data
                                    f"other than {buckets}")))
          .otherwise(F.coalesce("c_bucket", "bucket")).cast("int").alias("bucket"))
     merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(table_dir))
+    guarded_write(spark, table_dir, lambda: (
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("bucket").parquet(table_dir)))
     return contrib.count()
 
 

@@ -155,3 +155,17 @@ def test_quality_report_agrees_with_separate_checks(spark):
             assert (want is None and have is None) or abs(have - want) <= 1e-9 * max(1, abs(want))
     for r in quality.table_shapes(spark, src).collect():
         assert got[("table_shape", r.table_name, None, "row_count")] == r.row_count
+
+
+def test_refuses_to_replace_foreign_data(spark):
+    import pytest
+    from ordermart.sources.outputs import guarded_write
+    foreign = _scratch() + "/not_ours"
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(RuntimeError, match="refusing to replace"):
+        guarded_write(spark, foreign, lambda: spark.range(1).write.mode("overwrite").parquet(foreign))
+    assert spark.read.parquet(foreign).count() == 3
+    ours = _scratch() + "/ours"
+    guarded_write(spark, ours, lambda: spark.range(2).write.mode("overwrite").parquet(ours))
+    guarded_write(spark, ours, lambda: spark.range(5).write.mode("overwrite").parquet(ours))
+    assert spark.read.parquet(ours).count() == 5
