@@ -43,7 +43,8 @@ def append_load(df: DataFrame, path: str, load_id: str) -> int:
     out = df.withColumn(LOAD_COLUMN, F.lit(load_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
     guarded_write(df.sparkSession, path,
                   lambda: out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                             .partitionBy(LOAD_COLUMN).parquet(path))
+                             .partitionBy(LOAD_COLUMN).parquet(path),
+                  keeps_marker=True)
     return int(obs.get["rows"])
 
 

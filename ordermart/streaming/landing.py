@@ -30,7 +30,7 @@ def land_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str,
         guarded_write(batch.sparkSession, table_dir, lambda: (
             out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BATCH_COLUMN).parquet(table_dir)))
+               .partitionBy(BATCH_COLUMN).parquet(table_dir)), keeps_marker=True)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if until_caught_up:

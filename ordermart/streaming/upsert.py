@@ -120,7 +120,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: str, orders: Data
     merged = merged.checkpoint()
     guarded_write(spark, table_dir, lambda: (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("bucket").parquet(table_dir)))
+              .partitionBy("bucket").parquet(table_dir)), keeps_marker=True)
     return contrib.count()
 
 
