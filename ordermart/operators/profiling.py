@@ -69,36 +69,53 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def describe_numeric(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column.
-
-    The moments come from one aggregate over the table; the quartiles from
-    ``exact_quantiles`` over the long (column, value) form, which never
-    gathers a column's distinct values in one task."""
-    columns = columns or numeric_columns(df)
+def _numeric_moments(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
                  F.max(x).alias(f"{c}__max")]
-    one = df.agg(*aggs)
     items = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
         F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
         F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in columns]
-    moments = unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"),
-                             ["table_name"], items)
-    long = unpivot_struct(df.select(F.lit(table).alias("table_name"), *columns), ["table_name"],
+    return unpivot_struct(df.agg(*aggs).select(F.lit(table).alias("table_name"), "*"),
+                          ["table_name"], items)
+
+
+def _numeric_values(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    return unpivot_struct(df.select(F.lit(table).alias("table_name"), *columns), ["table_name"],
                           [F.struct(F.lit(c).alias("column_name"),
                                     F.col(c).cast("double").alias("value")) for c in columns])
-    q = exact_quantiles(long, ["table_name", "column_name"], "value")
+
+
+def describe_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max of
+    every numeric column of several tables.
+
+    The moments come from one aggregate per table; the quartiles of all
+    columns of all tables from one ``exact_quantiles`` pass over the long
+    (table, column, value) form, which never gathers a column's distinct
+    values in one task."""
+    cols = {t: numeric_columns(df) for t, df in tables.items()}
+    cols = {t: c for t, c in cols.items() if c}
+    moments = union_all([_numeric_moments(tables[t], t, c) for t, c in cols.items()])
+    values = union_all([_numeric_values(tables[t], t, c) for t, c in cols.items()])
+    q = exact_quantiles(values, ["table_name", "column_name"], "value")
     return (moments.join(q, ["table_name", "column_name"], "left")
             .select("table_name", "column_name", "count", "mean", "std", "min",
                     F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
                     "max"))
 
 
+def describe_numeric(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per column."""
+    if columns:
+        df = df.select(*columns)
+    return describe_numeric_tables({table: df})
+
+
 def to_micros(ts: Column) -> Column:
     return wall_micros(ts)
 

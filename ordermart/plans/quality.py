@@ -56,8 +56,7 @@ NUMERIC_PROFILE_TABLES = ("customers", "sellers", "products", "order_items",
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of every numeric column."""
-    return P.union_all([P.describe_numeric(df, t)
-                        for t, df in _raw(spark, source_dir, NUMERIC_PROFILE_TABLES).items()])
+    return P.describe_numeric_tables(_raw(spark, source_dir, NUMERIC_PROFILE_TABLES))
 
 
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
