@@ -51,3 +51,31 @@ def test_trend_grains_agree_on_totals(spark):
     dec = {r.year: r.revenue_ytd for r in months if r.month == 12}
     for y, v in dec.items():
         assert abs(v - by_year_m[y]) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_window_hides_months_but_never_changes_values(spark, folder):
+    src = data_dir(folder)
+    full = {(r.year, r.month): (r.total_revenue, r.revenue_py, r.revenue_yoy_pct)
+            for r in R.monthly_revenue_trend(spark, src).collect()}
+    shown = R.coverage_window_trend(spark, src).collect()
+    assert shown
+    for r in shown:
+        assert 201609 <= r.year * 100 + r.month <= 201808
+        assert (r.total_revenue, r.revenue_py, r.revenue_yoy_pct) == full[(r.year, r.month)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decomposition_total_equals_revenue_measure(spark, folder):
+    from ordermart.plans.measures import evaluate
+    from ordermart.plans.model import Mart
+    src = data_dir(folder)
+    rows = R.revenue_decomposition(spark, src).collect()
+    total = [r.total_revenue for r in rows if r.level == 0]
+    assert len(total) == 1
+    measure = evaluate(Mart(spark, src), ["total_revenue"]).first().total_revenue
+    assert total[0] == pytest.approx(measure, rel=1e-12)
+    # each level's subtotals add up to the level above
+    for level in (1, 2, 3):
+        assert sum(r.total_revenue or 0 for r in rows if r.level == level) == \
+            pytest.approx(total[0], rel=1e-9)
