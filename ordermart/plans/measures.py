@@ -341,6 +341,11 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
     time_keys = ["year"] + ([grain] if grain else []) if timed else []
     keys = list(dict.fromkeys(time_keys + by)) if timed else list(by)
 
+    years_needed = None
+    if timed and "year" in date_where:
+        chosen = [y for y in _values(date_where["year"]) if y is not None]
+        years_needed = sorted({int(y) for y in chosen} | {int(y) - 1 for y in chosen})
+
     groups: dict[tuple, _Group] = {}
     for n in needs:
         b = BASES[n.base]
@@ -356,6 +361,9 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
             g_where = {k: v for k, v in where.items() if k in reach and k not in drop}
         uses_dates = any(k in DATE_COLUMNS for k in (*g_by, *g_where))
         is_time = timed and n.variant != "all_time" and "year" in g_by
+        if is_time and years_needed:
+            # a year selection needs only those years and the years before
+            g_where["year"] = years_needed
         key = (b.fact, g_by, tuple(sorted((k, tuple(_values(v))) for k, v in g_where.items())),
                uses_dates or is_time, is_time)
         grp = groups.setdefault(key, _Group(b.fact, g_by, key[2], key[3], is_time))
