@@ -304,3 +304,20 @@ def fused_profile(df: DataFrame, table: str, hygiene_columns: tuple[str, ...] =
     return unpivot_struct(one.select(F.lit(table).alias("table_name"), "*"), ["table_name"],
                           structs + nulls).select("check_name", "table_name", "column_name",
                                                   "metric", "value")
+
+
+def upper_fence_outliers(df: DataFrame, value: str, key: str, k: float = 1.5,
+                         n: int = 15) -> DataFrame:
+    """Upper interquartile fence p75 + k * (p75 - p25) on ``value`` (exact,
+    interpolated quartiles), the count of rows strictly above it, and the n
+    rows with the largest values (ties by ``key``), with the statistics on
+    every row. Only the upper side counts."""
+    rows = df.select(key, value).where(F.col(value).isNotNull())
+    q = exact_quantiles(rows, [], value, (0.25, 0.75)).select(
+        F.col("q0").alias("p25"), F.col("q1").alias("p75"))
+    fence = q.select("p25", "p75",
+                     (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
+    with_fence = attach_scalars(rows, fence)
+    outliers = with_fence.agg(F.count_if(F.col(value) > F.col("fence")).alias("outlier_count"))
+    top = attach_scalars(with_fence.orderBy(F.desc(value), key).limit(n), outliers)
+    return top.select(key, value, "p25", "p75", "fence", "outlier_count")

@@ -335,16 +335,7 @@ def delivery_days_outliers(spark: SparkSession, source_dir: str, n: int = 15,
     """Upper IQR fence on delivery days, orders above it, and the n largest values."""
     o = (Mart(spark, source_dir).clean_orders.select("order_id", "delivery_time_days")
          .distinct().where(F.col("delivery_time_days").isNotNull()))
-    q = exact_quantiles(o, [], "delivery_time_days", (0.25, 0.75)).select(
-        F.col("q0").alias("p25"), F.col("q1").alias("p75"))
-    fence = q.select("p25", "p75",
-                     (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("fence"))
-    with_fence = P.attach_scalars(o, fence)
-    outliers = with_fence.agg(F.count_if(F.col("delivery_time_days") > F.col("fence"))
-                              .alias("outlier_count"))
-    top = P.attach_scalars(
-        with_fence.orderBy(F.desc("delivery_time_days"), "order_id").limit(n), outliers)
-    return top.select("order_id", "delivery_time_days", "p25", "p75", "fence", "outlier_count")
+    return P.upper_fence_outliers(o, "delivery_time_days", "order_id", k, n)
 
 
 DELIVERY_DAYS_OUTLIERS_SQL = f"""WITH {MODEL_CTES},

@@ -526,3 +526,26 @@ def executive_breakdowns(spark: SparkSession, source_dir: str,
                                  F.explode(F.array(*items)).alias("x"))
                          .select("breakdown", "member", "x.measure", "x.value"))
     return union_all(parts)
+
+
+def sales_page(spark: SparkSession, source_dir: str, year: int | None = None,
+               customer_state: str | None = None, mart: Mart | None = None,
+               top_n: int = 10) -> dict[str, DataFrame]:
+    """The sales page's datasets under its year and customer-state filters.
+
+    ``categories``: the four switchable metrics per English category;
+    ``top_sellers``: the sellers with the most revenue (ties by seller id);
+    ``payment_mix``: payments of the selected orders by type."""
+    m = mart or Mart(spark, source_dir)
+    where = {k: v for k, v in (("year", year), ("customer_state", customer_state))
+             if v is not None}
+    wide = evaluate(m, list(CATEGORY_METRICS), by=["product_category_english"], where=where)
+    items = [F.struct(F.lit(x).alias("metric"), F.col(x).cast("double").alias("value"))
+             for x in CATEGORY_METRICS]
+    categories = (wide.select("product_category_english", F.explode(F.array(*items)).alias("x"))
+                      .select("product_category_english", "x.metric", "x.value"))
+    sellers = (evaluate(m, ["total_revenue", "total_orders_by_category"],
+                        by=["seller_id", "seller_state"], where=where)
+               .orderBy(F.desc_nulls_last("total_revenue"), "seller_id").limit(top_n))
+    return {"categories": categories, "top_sellers": sellers,
+            "payment_mix": payment_mix(spark, source_dir, year, customer_state, mart=m)}

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from .outputs import guarded_write
 from .schemas import RAW_SCHEMAS, RAW_TABLES
+from .tables import conform
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -39,10 +40,19 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema (no inference)."""
-    return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read headered CSV with a declared schema (no inference).
+
+    An empty unquoted field is null. ``null_tokens`` names more text that
+    means "missing" (``"NA"``, ``"NaN"``): the file is then read as text,
+    those tokens become null, and values are conformed to the declared types."""
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+    if not null_tokens:
+        return reader.option("mode", "FAILFAST").schema(schema).csv(path)
+    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    return conform(reader.option("mode", "FAILFAST").schema(as_text).csv(path), schema,
+                   null_tokens)
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import RAW_SCHEMAS, RAW_TABLES
 
@@ -29,3 +31,18 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 def read_all_raw(spark: SparkSession, source_dir: str,
                  tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     return {t: read_raw(spark, source_dir, t) for t in tables}
+
+
+def conform(df: DataFrame, schema: T.StructType, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Conform a table to declared columns, order and types.
+
+    Text equal to one of ``null_tokens`` (for example ``"NA"``) becomes null
+    first; values that do not fit the declared type become null instead of
+    failing the job. Missing columns are an error."""
+    out = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if null_tokens:
+            c = F.when(c.cast("string").isin(list(null_tokens)), F.lit(None)).otherwise(c)
+        out.append(c.try_cast(f.dataType).alias(f.name))
+    return df.select(*out)

@@ -169,3 +169,20 @@ def test_refuses_to_replace_foreign_data(spark):
     guarded_write(spark, ours, lambda: spark.range(2).write.mode("overwrite").parquet(ours))
     guarded_write(spark, ours, lambda: spark.range(5).write.mode("overwrite").parquet(ours))
     assert spark.read.parquet(ours).count() == 5
+
+
+def test_csv_null_tokens_and_conform(spark):
+    from pyspark.sql import types as T
+    from ordermart.sources.tables import conform
+    path = _scratch() + "/t"
+    # made-up rows: "NA" and "NaN" mean missing, "x" is not a number
+    spark.createDataFrame([("1", "NA", "a"), ("NaN", "2.5", "NA"), ("x", "3", None)],
+                          "a string, b string, c string").write.csv(path, header=True)
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("c", T.StringType())])
+    rows = sorted(csv_io.read_csv(spark, path, schema, null_tokens=("NA", "NaN")).collect(),
+                  key=lambda r: str(r))
+    assert [tuple(r) for r in rows] == sorted([(1, None, "a"), (None, 2.5, None), (None, 3.0, None)],
+                                              key=lambda r: str(r))
+    df = spark.createDataFrame([("7", "x", "y")], "b string, a string, c string")
+    assert tuple(conform(df, schema).first()) == (None, 7.0, "y")

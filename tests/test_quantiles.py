@@ -28,3 +28,19 @@ def test_without_groups(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "v double")
     r = exact_quantiles(df, [], "v", (0.25, 0.75), partitions=3).first()
     assert (r.q0, r.q1) == (1.75, 3.25)
+
+
+def test_upper_fence_outliers_brute_force(spark):
+    from ordermart.operators.profiling import upper_fence_outliers
+    rnd = random.Random(3)
+    rows = [(f"k{i:03d}", float(rnd.choice([1, 2, 3, 5, 8, 13, 40, 90]))) for i in range(200)]
+    rows += [("null", None)]
+    out = upper_fence_outliers(spark.createDataFrame(rows, "k string, v double"), "v", "k",
+                               n=5).collect()
+    vals = np.array([v for _, v in rows if v is not None])
+    p25, p75 = np.percentile(vals, 25), np.percentile(vals, 75)
+    fence = p75 + 1.5 * (p75 - p25)
+    expected = sorted([(k, v) for k, v in rows if v is not None], key=lambda r: (-r[1], r[0]))[:5]
+    assert [(r.k, r.v) for r in out] == expected
+    assert all(r.fence == pytest.approx(fence) and r.outlier_count == int((vals > fence).sum())
+               for r in out)

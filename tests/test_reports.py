@@ -79,3 +79,16 @@ def test_decomposition_total_equals_revenue_measure(spark, folder):
     for level in (1, 2, 3):
         assert sum(r.total_revenue or 0 for r in rows if r.level == level) == \
             pytest.approx(total[0], rel=1e-9)
+
+
+def test_sales_page_under_filters(spark):
+    src = data_dir("sf0.01")
+    page = R.sales_page(spark, src, year=2018, customer_state="SP")
+    mix = page["payment_mix"].collect()
+    assert mix and abs(sum(r.share for r in mix) - 1) < 1e-9
+    sellers = page["top_sellers"].collect()
+    assert 0 < len(sellers) <= 10
+    assert [r.total_revenue for r in sellers] == sorted((r.total_revenue for r in sellers),
+                                                        reverse=True)
+    metrics = {r.metric for r in page["categories"].collect()}
+    assert metrics == set(R.CATEGORY_METRICS)
