@@ -16,6 +16,10 @@ files it replaces.
 Idempotency: each row lists the batch ids it has absorbed. A replayed batch
 finds its id on every row it touched and changes nothing, even if the
 previous attempt stopped after writing some buckets and before finishing.
+
+On a plain file system a bucket is replaced by delete-then-rename at commit;
+a crash inside that window can lose the bucket, so production tables should
+sit on storage or a table format with atomic replacement.
 """
 
 from __future__ import annotations
