@@ -131,7 +131,10 @@ def describe_temporal(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         us = to_micros(F.col(c))
-        aggs += [F.count(F.col(c)).alias(f"{c}__count"), F.avg(us).alias(f"{c}__mean"),
+        # an exact decimal mean: averaging 16-digit microsecond values as
+        # doubles would drift by a microsecond or so on large tables
+        aggs += [F.count(F.col(c)).alias(f"{c}__count"),
+                 F.avg(us.cast("decimal(20,0)")).alias(f"{c}__mean"),
                  F.min(F.col(c)).alias(f"{c}__min"), F.max(F.col(c)).alias(f"{c}__max")]
     one = df.agg(*aggs)
     items = [F.struct(
