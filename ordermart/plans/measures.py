@@ -389,7 +389,7 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
     full = [f for k, f in frames if set(k) == set(keys)]
     partial = [(k, f) for k, f in frames if set(k) != set(keys)]
     if not full:
-        raise ValueError(f"no single fact reaches all of {keys}")
+        full = [_members(mart, keys, where, timed)]
     out = full[0]
     for f in full[1:]:
         out = _null_safe_join(out, f, keys, "full")
@@ -422,6 +422,20 @@ def _in_calendar_periods(mart: Mart, grain: str | None) -> Column:
                        mart.calendar_end.year * 100 + last)
 
 
+def _members(mart: Mart, keys: list[str], where: dict, timed: bool) -> DataFrame:
+    """The grouping members when no requested aggregate carries every key:
+    the distinct key combinations of a fact that reaches all of them."""
+    for fact in ("orders", "items"):
+        if all(k in REACH[fact] for k in keys):
+            g_where = {k: v for k, v in where.items() if k in REACH[fact]
+                       and not (timed and k in DATE_COLUMNS)}
+            df = fact_frame(mart, fact, set(keys) | set(g_where))
+            if any(k in DATE_COLUMNS for k in (*keys, *g_where)):
+                df = df.where(mart.in_calendar())
+            return _filter(df, g_where).select(*keys).distinct()
+    raise ValueError(f"no single fact reaches all of {keys}")
+
+
 def _time_shift(mart: Mart, agg: DataFrame, grp: _Group, grain: str | None) -> DataFrame:
     """Add year-to-date and prior-year values to period aggregates.
 

@@ -222,3 +222,9 @@ def test_own_filter_replaces_a_filter_on_the_same_column(mart):
 
 def by_year_where(mart, measures, where):
     return {r.year: r for r in evaluate(mart, measures, by=["year"], where=where).collect()}
+
+
+def test_measure_whose_own_filter_drops_the_only_grouping_column(mart):
+    rows = {r.order_status: r.delivered_orders
+            for r in evaluate(mart, ["delivered_orders"], by=["order_status"]).collect()}
+    assert rows == {"delivered": 5, "canceled": 5}
