@@ -18,16 +18,27 @@ from ..operators import cleaning, star
 from ..sources.tables import read_raw
 
 
+CALENDAR_START_KEY = "spark.ordermart.calendar.start"
+CALENDAR_END_KEY = "spark.ordermart.calendar.end"
+
+
 class Mart:
     """Clean tables, dimensions and facts built from one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 calendar_start: dt.date | str = star.CALENDAR_START,
-                 calendar_end: dt.date | str = star.CALENDAR_END):
+                 calendar_start: dt.date | str | None = None,
+                 calendar_end: dt.date | str | None = None):
+        """Calendar bounds default to the session settings
+        ``spark.ordermart.calendar.start`` / ``.end`` (ISO dates), else
+        2016-01-01 to 2018-12-31."""
         self.spark = spark
         self.source_dir = source_dir
-        self.calendar_start = star._date(calendar_start)
-        self.calendar_end = star._date(calendar_end)
+        self.calendar_start = star._date(
+            calendar_start or spark.conf.get(CALENDAR_START_KEY, None) or star.CALENDAR_START)
+        self.calendar_end = star._date(
+            calendar_end or spark.conf.get(CALENDAR_END_KEY, None) or star.CALENDAR_END)
+        if self.calendar_end < self.calendar_start:
+            raise ValueError("the calendar ends before it starts")
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, table)

@@ -140,3 +140,19 @@ def test_time_arithmetic_ignores_session_time_zone(spark):
     assert utc == local
     days = {r[0]: r[10] for r in utc[0]}
     assert days["o9"] == 7.0 and days["o10"] == 7.0
+
+
+def test_calendar_bounds_from_session(spark):
+    from ordermart.plans import analytics
+    from .conftest import data_dir
+    src = data_dir("sf0.01")
+    try:
+        spark.conf.set(M.CALENDAR_START_KEY, "2017-01-01")
+        spark.conf.set(M.CALENDAR_END_KEY, "2017-06-30")
+        assert M.dim_date(spark, src).count() == 181
+        months = {(r.year, r.month) for r in analytics.monthly_revenue(spark, src).collect()}
+        assert months and all(y == 2017 and m <= 6 for y, m in months)
+    finally:
+        spark.conf.unset(M.CALENDAR_START_KEY)
+        spark.conf.unset(M.CALENDAR_END_KEY)
+    assert M.dim_date(spark, src).count() == 1096
