@@ -50,19 +50,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for job output under the shared ``spark.checkpoint.dir``.
 
     On a cluster the setting is required. A local-mode session without it
-    gets a fresh scratch folder, recorded in the session so that later calls
-    and ``DataFrame.checkpoint`` use the same one.
+    gets a fresh scratch folder, registered as the context's checkpoint
+    folder so that later calls and ``DataFrame.checkpoint`` use the same one.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write")
-        root = tempfile.mkdtemp(prefix="ordermart-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    path = os.path.join(root, *parts) if parts else root
-    return path
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return os.path.join(root, *parts) if parts else root
