@@ -77,3 +77,35 @@ def test_duplicate_summary_null_equals_null(spark):
     r = P.duplicate_summary(df, "t", None).first()
     assert (r.surplus_rows, r.repeated_keys) == (1, 1)
     assert P.count_rules(df, "t", {"neg": F.col("v") < 0}).first().violating_rows == 0
+
+
+def test_key_constraints_and_column_profile_on_built_rows(spark):
+    import os
+    import tempfile
+
+    from ordermart.sources.schemas import RAW_SCHEMAS
+    root = tempfile.mkdtemp(prefix="ordermart-keys-")
+    long_id = "p" * 51
+    # made-up products: a null id, a repeated id, an over-long id and category name
+    products = [("p1", "cat", None, None, None, 1.0, None, None, None),
+                ("p1", "cat", None, None, None, 1.0, None, None, None),
+                (None, "cat", None, None, None, 2.0, None, None, None),
+                (long_id, "c" * 101, None, None, None, 3.0, None, None, None)]
+    tables = {t: [] for t in RAW_SCHEMAS}
+    tables["products"] = products
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.parquet(
+            os.path.join(root, f"{name}.parquet"))
+    got = {(r.table_name, r.column_name, r.check_name): r.violations
+           for r in Q.key_constraints(spark, root).collect()}
+    assert got == {("products", "product_id", "null_key"): 1,
+                   ("products", "product_id", "repeated_key"): 1,
+                   ("products", "product_id", "too_long"): 1,
+                   ("products", "product_category_name", "too_long"): 1}
+    prof = {(r.table_name, r.column_name): r for r in Q.column_profile(spark, root).collect()}
+    assert prof[("products", "product_id")].non_null_count == 3
+    assert prof[("products", "product_id")].max_length == 51
+    assert prof[("products", "product_name_lenght")].max_length is None
+    assert prof[("products", "product_name_lenght")].data_type == "double"
+    assert prof[("order_headers", "order_id")].non_null_count == 0
+    assert prof[("order_headers", "order_id")].max_length is None
