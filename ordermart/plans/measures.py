@@ -273,7 +273,8 @@ def _aggregate(mart: Mart, fact: str, bases: list[str], by: list[str], where: di
     aggs = [BASES[b].agg().alias(b) for b in bases]
     if fact == "people":
         # count each person's orders in the slice, then count people
-        per_person = df.groupBy(*by, "customer_unique_id").agg(F.count(F.lit(1)).alias("_n"))
+        person = [] if "customer_unique_id" in by else ["customer_unique_id"]
+        per_person = df.groupBy(*by, *person).agg(F.count(F.lit(1)).alias("_n"))
         return per_person.groupBy(*by).agg(*aggs)
     return df.groupBy(*by).agg(*aggs)
 

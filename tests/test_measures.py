@@ -228,3 +228,12 @@ def test_measure_whose_own_filter_drops_the_only_grouping_column(mart):
     rows = {r.order_status: r.delivered_orders
             for r in evaluate(mart, ["delivered_orders"], by=["order_status"]).collect()}
     assert rows == {"delivered": 5, "canceled": 5}
+
+
+def test_people_measures_by_person(mart):
+    rows = {r.customer_unique_id: r for r in evaluate(
+        mart, ["total_unique_customers", "repeat_customers", "total_orders"],
+        by=["customer_unique_id"]).collect()}
+    assert (rows["u1"].total_unique_customers, rows["u1"].repeat_customers,
+            rows["u1"].total_orders) == (1, 1, 2)
+    assert rows["u2"].repeat_customers is None
