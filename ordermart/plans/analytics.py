@@ -18,6 +18,7 @@ from .model_sql import MODEL_CTES
 
 
 def revenue_by_category_of(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per English category from the item fact and products."""
     p = products.select(F.col("product_id").alias("_pid"), "product_category_english")
     return (items.join(p, items["product_id"] == p["_pid"], "inner")
                  .groupBy("product_category_english")
@@ -41,6 +42,7 @@ GROUP BY 1 ORDER BY total_revenue DESC, 1"""
 
 
 def top_sellers_of(items: DataFrame, sellers: DataFrame, n: int = 10) -> DataFrame:
+    """Top-n sellers by revenue: items are aggregated per seller before joining sellers."""
     per_seller = items.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("order_count"),
         money_sum("item_total").alias("total_revenue"))
@@ -66,6 +68,7 @@ GROUP BY 1, 2 ORDER BY total_revenue DESC, 1 LIMIT 10"""
 
 
 def delivery_by_state_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders per customer state with mean days and extreme-delay share."""
     o = orders.where(F.col("order_status") == "delivered")
     c = customers.select(F.col("customer_id").alias("_cid"), "customer_state")
     g = (o.join(c, o["customer_id"] == c["_cid"], "inner")
@@ -97,6 +100,7 @@ GROUP BY 1 ORDER BY avg_delivery_days DESC NULLS LAST, 1"""
 
 
 def monthly_revenue_of(items: DataFrame, in_calendar) -> DataFrame:
+    """Revenue and distinct orders per purchase month of items inside the calendar."""
     d = F.col("order_date_key")
     return (items.where(in_calendar)
                  .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
@@ -126,6 +130,7 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
 def payment_breakdown_of(payments: DataFrame) -> DataFrame:
+    """Per payment type: rows, distinct orders, value and whole-number mean instalments."""
     inst = F.col("payment_installments")
     g = payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payment_rows"),
@@ -154,6 +159,7 @@ FROM order_payments GROUP BY 1 ORDER BY total_value DESC NULLS LAST, 1"""
 
 
 def review_by_delivery_bucket_of(labelled_orders: DataFrame) -> DataFrame:
+    """Orders and mean per-order score per delivery bucket, by smallest days (unknown first)."""
     return (labelled_orders.groupBy("delivery_bucket")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.avg("avg_review_score").alias("avg_review_score"),
@@ -174,6 +180,7 @@ FROM fact_orders GROUP BY 1 ORDER BY min(delivery_time_days) ASC NULLS FIRST, 1"
 
 
 def repeat_customer_summary_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People, people with more than one order, and their share (null person is one person)."""
     c = customers.select(F.col("customer_id").alias("_cid"), "customer_unique_id")
     per_person = (orders.select("customer_id")
                   .join(c, F.col("customer_id") == c["_cid"], "inner")

@@ -132,34 +132,43 @@ def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer id: the person, zip prefix, city, state and map label."""
     return Mart(spark, source_dir).dim_customers
 
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per seller: zip prefix, city and state."""
     return Mart(spark, source_dir).dim_sellers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with the English category ('unknown' when missing or untranslated),
+    sizes and flags."""
     return Mart(spark, source_dir).dim_products
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar: one row per day between the calendar bounds, with its labels."""
     return Mart(spark, source_dir).dim_date
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items of known orders with customer, purchase date and item total."""
     return Mart(spark, source_dir).fact_order_items
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order with clean columns, date key, payment totals and review means."""
     return Mart(spark, source_dir).fact_orders
 
 
 def payments_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total paid and payment rows per order id."""
     return star.payments_by_order(read_raw(spark, source_dir, "order_payments"))
 
 
 def reviews_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score and review rows per order id."""
     return star.reviews_by_order(read_raw(spark, source_dir, "order_reviews"))
 
 

@@ -53,6 +53,7 @@ def export_clean_csv_to(spark: SparkSession, source_dir: str, out_dir: str) -> D
 
 
 def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the eight clean tables as headered CSV under the shared folder; rows per table."""
     return export_clean_csv_to(spark, source_dir, work_dir(spark, "ordermart", "clean_csv"))
 
 
@@ -72,6 +73,8 @@ def warehouse_append_to(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def warehouse_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the eight clean tables to the warehouse under the shared folder as one
+    idempotent load; rows loaded per table."""
     return warehouse_append_to(spark, source_dir, work_dir(spark, "ordermart", "warehouse"))
 
 
@@ -92,6 +95,8 @@ def publish_model(spark: SparkSession, source_dir: str, model_dir: str) -> DataF
 
 
 def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dimensions, the calendar and both facts under the shared folder,
+    replacing earlier versions; rows per object."""
     return publish_model(spark, source_dir, work_dir(spark, "ordermart", "model"))
 
 
@@ -134,6 +139,7 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the model and every dashboard dataset under the shared folder."""
     return refresh_dashboard(spark, source_dir, work_dir(spark, "ordermart", "dashboard"))
 
 
@@ -205,6 +211,7 @@ def write_quality_report(spark: SparkSession, source_dir: str, out_dir: str) ->
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile and check every raw table and store the findings under the shared folder."""
     return write_quality_report(spark, source_dir, work_dir(spark, "ordermart", "reports"))
 
 
