@@ -88,3 +88,30 @@ def test_cleaning_stream_survives_restart(spark):
     want = sorted(tuple(r) for r in cleaning.clean_orders(
         _df(spark, "order_headers", first + second)).collect())
     assert got == want
+
+
+def test_daily_revenue_streams_with_late_and_orphan_rows(spark):
+    from ordermart.streaming import revenue
+    run = tempfile.mkdtemp(prefix="revenue-")
+    o_land, i_land, state = (os.path.join(run, p) for p in ("orders", "items", "state"))
+
+    def item(oid, price, freight):
+        return (oid, 1, "p", "s", None, price, freight)
+
+    # made-up rows: items of order "a" arrive before the order itself, order "a"
+    # arrives twice, "zz" never arrives, "j" has a junk purchase time
+    _df(spark, "order_items", [item("a", 10.0, 1.0), item("zz", 99.0, 0.0)]) \
+        .write.mode("append").parquet(i_land)
+    _df(spark, "order_headers", [_order("b", purchase="2018-01-02 08:00:00")]) \
+        .write.mode("append").parquet(o_land)
+    revenue.run_daily_revenue_streams(spark, o_land, i_land, state)
+    _df(spark, "order_headers", [_order("a"), _order("a"), _order("j", purchase="junk")]) \
+        .write.mode("append").parquet(o_land)
+    _df(spark, "order_items", [item("a", 5.25, 0.0), item("b", 3.0, 0.5), item("j", 1.0, 1.0)]) \
+        .write.mode("append").parquet(i_land)
+    revenue.run_daily_revenue_streams(spark, o_land, i_land, state)
+    # a restart with nothing new changes nothing
+    revenue.run_daily_revenue_streams(spark, o_land, i_land, state)
+    got = {str(r.order_date_key): (r.total_revenue, r.order_count)
+           for r in revenue.daily_revenue_view(spark, state).collect()}
+    assert got == {"2018-01-01": (16.25, 1), "2018-01-02": (3.5, 1)}
