@@ -115,3 +115,28 @@ def test_daily_revenue_streams_with_late_and_orphan_rows(spark):
     got = {str(r.order_date_key): (r.total_revenue, r.order_count)
            for r in revenue.daily_revenue_view(spark, state).collect()}
     assert got == {"2018-01-01": (16.25, 1), "2018-01-02": (3.5, 1)}
+
+
+def test_review_trend_stream_updates_the_purchase_month(spark):
+    from ordermart.streaming import reviews
+    src = tempfile.mkdtemp(prefix="reviews-src-")
+    run = tempfile.mkdtemp(prefix="reviews-")
+    r_land, state = os.path.join(run, "reviews"), os.path.join(run, "state")
+    tables = {
+        "order_headers": [_order("a", purchase="2017-03-05 10:00:00"),
+                          _order("b", purchase="2017-04-01 10:00:00"),
+                          _order("c", purchase="2015-01-01 10:00:00")],
+        "order_payments": [], "order_reviews": [], "customers": [], "sellers": [],
+        "products": [], "category_translation": [], "order_items": [], "geolocation": [],
+    }
+    for name, rows in tables.items():
+        _df(spark, name, rows).coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
+    # made-up reviews: two for order "a", one arriving late, one outside the calendar
+    _df(spark, "order_reviews", [_rev("r1", "a", 5)]).write.mode("append").parquet(r_land)
+    reviews.run_review_stream(spark, r_land, state)
+    _df(spark, "order_reviews", [_rev("r2", "a", 2), _rev("r3", "b", 4), _rev("r4", "c", 1),
+                                 _rev("r5", "b", None)]).write.mode("append").parquet(r_land)
+    reviews.run_review_stream(spark, r_land, state)
+    got = {(r.year, r.month): (r.avg_review_score, r.reviewed_orders)
+           for r in reviews.review_trend_view(spark, src, state).collect()}
+    assert got == {(2017, 3): (3.5, 1), (2017, 4): (4.0, 1)}
