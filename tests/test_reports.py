@@ -92,3 +92,20 @@ def test_sales_page_under_filters(spark):
                                                         reverse=True)
     metrics = {r.metric for r in page["categories"].collect()}
     assert metrics == set(R.CATEGORY_METRICS)
+
+
+def test_executive_breakdowns_add_up_under_filters(spark):
+    from ordermart.plans.measures import evaluate
+    from ordermart.plans.model import Mart
+    src = data_dir("sf0.01")
+    rows = R.executive_breakdowns(spark, src, where={"year": 2018}).collect()
+    assert {r.breakdown for r in rows} == {"category", "customer_state", "delivery_bucket"}
+    year = evaluate(Mart(spark, src), ["total_revenue", "total_orders"],
+                    where={"year": 2018}).first()
+    by_cat = sum(r.value for r in rows if r.breakdown == "category" and r.measure == "total_revenue")
+    by_state = sum(r.value for r in rows
+                   if r.breakdown == "customer_state" and r.measure == "total_revenue")
+    assert by_cat == pytest.approx(year.total_revenue, rel=1e-6)
+    assert by_state <= year.total_revenue + 1e-6
+    buckets = sum(r.value for r in rows if r.breakdown == "delivery_bucket")
+    assert buckets == year.total_orders
