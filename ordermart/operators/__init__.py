@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: cleaning, the star schema, generic
+profiling and distributed exact quantiles."""

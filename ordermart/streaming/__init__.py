@@ -1,0 +1 @@
+"""Structured Streaming jobs and the incremental order-fact merge."""
