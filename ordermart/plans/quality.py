@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.times import micros_between, parse_time, seconds_between
 from ..operators import profiling as P
 from ..operators.cleaning import repeated_key_marks
-from ..operators.quantiles import exact_quantiles
 from ..sources.schemas import (CLEAN_TABLES, DECLARED_LENGTHS, ORDER_TIME_COLUMNS,
                                PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES)
 from ..sources.tables import read_raw
