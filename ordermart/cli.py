@@ -16,6 +16,7 @@ import argparse
 import sys
 
 from .plans import analytics, approx, measures, model, pipeline, quality, reports
+from .plans.model import CALENDAR_END_KEY, CALENDAR_START_KEY
 from .session import build_session
 from .sources.outputs import guarded_write
 
@@ -90,12 +91,18 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     ap.add_argument("--output", help="write the result as Parquet here (replacing it)")
     ap.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     ap.add_argument("--master", help="Spark master, when not set by spark-submit")
+    ap.add_argument("--calendar-start", help="first calendar day (ISO date)")
+    ap.add_argument("--calendar-end", help="last calendar day (ISO date)")
     return ap.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(master=args.master, app_name=f"ordermart-{args.job}")
+    if args.calendar_start:
+        spark.conf.set(CALENDAR_START_KEY, args.calendar_start)
+    if args.calendar_end:
+        spark.conf.set(CALENDAR_END_KEY, args.calendar_end)
     result = JOBS[args.job](spark, args.source)
     if args.output:
         guarded_write(spark, args.output,
