@@ -64,3 +64,35 @@ def test_shared_review_flag_with_a_hot_id_and_null_ids(spark):
         shared = sum(1 for r in rows if r[0] == rid) > 1
         assert flags[(rid, oid)] is shared
     assert out.where(F.col("review_id").isNull() & ~F.col("shared_review_id_flag")).count() == 0
+
+
+def _expected_time(text):
+    import datetime as dt
+    import re
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+time_parts = st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+                       st.integers(0, 25), st.integers(0, 61), st.integers(0, 61))
+time_text = st.one_of(
+    time_parts.map(lambda p: "%04d-%02d-%02d %02d:%02d:%02d" % p),
+    time_parts.map(lambda p: "%d-%d-%d %d:%d:%d" % p),
+    time_parts.map(lambda p: "%04d-%02d-%02dT%02d:%02d:%02d" % p),
+    st.sampled_from(["", "junk", "n/a", "NaT", "0000-00-00 00:00:00", " 2018-01-05 10:00:00",
+                     "2018-01-05 10:00:00 ", "2018-01-05 10:00:00\n", "2018"]),
+)
+
+
+@SETTINGS
+@given(st.lists(time_text, min_size=1, max_size=40))
+def test_parse_time_accepts_exactly_real_instants(spark, texts):
+    from ordermart.functions.times import parse_time
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parse_time("t").alias("p")).collect()
+    for r in rows:
+        assert r.p == _expected_time(r.t), r.t
