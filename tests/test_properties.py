@@ -1,3 +1,5 @@
+import datetime as dt
+import math
 from decimal import Decimal
 
 import numpy as np
@@ -67,7 +69,6 @@ def test_shared_review_flag_with_a_hot_id_and_null_ids(spark):
 
 
 def _expected_time(text):
-    import datetime as dt
     import re
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
         return None
@@ -96,3 +97,24 @@ def test_parse_time_accepts_exactly_real_instants(spark, texts):
         "t", parse_time("t").alias("p")).collect()
     for r in rows:
         assert r.p == _expected_time(r.t), r.t
+
+
+instants = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 12, 31))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(instants, instants), min_size=1, max_size=40))
+def test_day_counts_match_python(spark, pairs):
+    from ordermart.functions.times import (calendar_days, elapsed_days, parse_time,
+                                           seconds_between)
+    texts = [(a.strftime("%Y-%m-%d %H:%M:%S"), b.strftime("%Y-%m-%d %H:%M:%S")) for a, b in pairs]
+    df = spark.createDataFrame(texts, "a string, b string").select(
+        parse_time("a").alias("a"), parse_time("b").alias("b"))
+    rows = df.select("a", "b", elapsed_days("a", "b").alias("d"),
+                     calendar_days("a", "b").alias("c"), seconds_between("a", "b").alias("s")
+                     ).collect()
+    for r in rows:
+        delta = (r.b - r.a).total_seconds()
+        assert r.d == math.floor(delta / 86400)
+        assert r.c == (r.b.date() - r.a.date()).days
+        assert r.s == int(delta)
