@@ -118,3 +118,49 @@ def test_day_counts_match_python(spark, pairs):
         assert r.d == math.floor(delta / 86400)
         assert r.c == (r.b.date() - r.a.date()).days
         assert r.s == int(delta)
+
+
+def _bucket(days):
+    if days is None:
+        return "Unknown / Not Delivered", 5
+    for bound, label, key in ((7, "0-7 days", 1), (14, "8-14 days", 2), (30, "15-30 days", 3)):
+        if days <= bound:
+            return label, key
+    return "30+ days", 4
+
+
+def _sub(a, b):
+    return None if a is None and b is None else (a or 0) - (b or 0)
+
+
+def _ratio(a, b):
+    d = _sub(a, b)
+    return None if d is None or not b else d / b
+
+
+maybe = st.one_of(st.none(), st.integers(-50, 200).map(float))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(maybe, maybe, st.one_of(st.none(), st.integers(2, 10).map(lambda x: x / 2))),
+                min_size=1, max_size=40))
+def test_labels_and_blank_rules_match_definitions(spark, rows):
+    from ordermart.functions import blanks, labels
+    df = spark.createDataFrame(rows, "a double, b double, s double")
+    out = df.select(
+        "a", "b", "s",
+        labels.delivery_bucket("a").alias("bucket"), labels.delivery_bucket_sort("a").alias("key"),
+        labels.review_score_whole("s").alias("whole"),
+        blanks.blank_sub("a", "b").alias("sub"), blanks.change_ratio("a", "b").alias("ratio"),
+        blanks.status_color(blanks.change_ratio("a", "b")).alias("color"),
+        blanks.status_color(blanks.blank_sub("a", "b"), higher_is_better=False).alias("rcolor"),
+    ).collect()
+    for r in out:
+        assert (r.bucket, r.key) == _bucket(r.a)
+        assert r.whole == (None if r.s is None else int(Decimal(str(r.s)).to_integral_value(
+            rounding="ROUND_HALF_UP")))
+        assert r.sub == _sub(r.a, r.b)
+        want = _ratio(r.a, r.b)
+        assert (r.ratio is None and want is None) or math.isclose(r.ratio, want, rel_tol=1e-12)
+        assert r.color == ("#00D9A3" if (want or 0) >= 0 else "#FF5C5C")
+        assert r.rcolor == ("#00D9A3" if (_sub(r.a, r.b) or 0) <= 0 else "#FF5C5C")
