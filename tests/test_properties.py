@@ -164,3 +164,31 @@ def test_labels_and_blank_rules_match_definitions(spark, rows):
         assert (r.ratio is None and want is None) or math.isclose(r.ratio, want, rel_tol=1e-12)
         assert r.color == ("#00D9A3" if (want or 0) >= 0 else "#FF5C5C")
         assert r.rcolor == ("#00D9A3" if (_sub(r.a, r.b) or 0) <= 0 else "#FF5C5C")
+
+
+small_text = st.one_of(st.none(), st.sampled_from(["a", "b", "B", " a", "ä", "c"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(small_text, st.one_of(st.none(), st.integers(0, 3))),
+                min_size=1, max_size=60))
+def test_duplicates_and_categorical_profile_match_counter(spark, rows):
+    from collections import Counter
+
+    from ordermart.operators import profiling as P
+    df = spark.createDataFrame(rows, "k string, v int")
+    whole = P.duplicate_summary(df, "t", None).first()
+    counts = Counter(rows)
+    assert whole.surplus_rows == sum(n - 1 for n in counts.values())
+    assert whole.repeated_keys == sum(1 for n in counts.values() if n > 1)
+    by_key = P.duplicate_summary(df, "t", ["k"]).first()
+    kc = Counter(k for k, _ in rows)
+    assert by_key.surplus_rows == sum(n - 1 for n in kc.values())
+    cat = P.describe_categorical(P.long_values(df, "t", ["k"])).first()
+    present = Counter(k for k, _ in rows if k is not None)
+    assert cat["count"] == sum(present.values()) and cat["unique"] == len(present)
+    if present:
+        top = min(present, key=lambda x: (-present[x], x.encode("utf-8")))
+        assert (cat["top"], cat["freq"]) == (top, present[top])
+    else:
+        assert cat["top"] is None and cat["freq"] is None
