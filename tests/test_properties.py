@@ -192,3 +192,26 @@ def test_duplicates_and_categorical_profile_match_counter(spark, rows):
         assert (cat["top"], cat["freq"]) == (top, present[top])
     else:
         assert cat["top"] is None and cat["freq"] is None
+
+
+awkward_text = st.one_of(
+    st.none(),
+    st.lists(st.sampled_from(list('ab ,"\'\n\tçãé😀;') + ["\r\n"]), max_size=12).map("".join))
+
+
+@SETTINGS
+@given(st.lists(awkward_text, min_size=1, max_size=30))
+def test_csv_round_trip_keeps_text(spark, values):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from ordermart.sources import csv_io
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("t", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(values)), schema)
+    path = tempfile.mkdtemp(prefix="csv-prop-") + "/t"
+    assert csv_io.write_csv(df, path) == len(values)
+    back = {r.i: r.t for r in csv_io.read_csv(spark, path, schema).collect()}
+    for i, v in enumerate(values):
+        # only an empty text may come back null
+        assert back[i] == v or (v == "" and back[i] is None), (v, back[i])
