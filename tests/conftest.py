@@ -24,7 +24,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ordermart-test-")
-    s = build_session(master="local[4]", app_name="ordermart-tests", shuffle_partitions=8,
+    s = build_session(master="local[*]", app_name="ordermart-tests", shuffle_partitions=8,
                       extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                   "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
