@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import boilerplate, exact_dedup, mixing, packing, quality, secrets
+from ordermart.llm import boilerplate, exact_dedup, mixing, packing, passages, quality, secrets, toxicity
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,3 +54,20 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(documents(spark, source_dir), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels are for measuring a model, never for fitting."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, from labels that aren't held out."""
+    labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
+    scores = toxicity.score_toxicity(documents(spark, source_dir), labels.where(~held_out(F.col("doc_id"))))
+    return scores.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that earlier documents don't have already."""
+    return passages.drop_repeated_passages(documents(spark, source_dir))
