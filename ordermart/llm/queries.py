@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import boilerplate, exact_dedup, mixing, packing, passages, quality, secrets, toxicity
+from ordermart.llm import boilerplate, exact_dedup, mixing, near_dedup, packing, passages, quality, secrets, toxicity
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that earlier documents don't have already."""
     return passages.drop_repeated_passages(documents(spark, source_dir))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of similar texts that each document belongs to."""
+    return near_dedup.near_duplicates(documents(spark, source_dir))
