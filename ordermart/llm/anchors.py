@@ -38,7 +38,7 @@ class WindowHashes:
     def __init__(self, base: int = BASES[0]) -> None:
         self.base, self.up, self.down = base, _powers(base, 0), _powers(base, 0)
 
-    def __call__(self, units: np.ndarray, length: int) -> np.ndarray:
+    def __call__(self, units: np.ndarray, length: int, step: int = 1) -> np.ndarray:
         n = len(units) - length + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
@@ -47,7 +47,7 @@ class WindowHashes:
             self.down = _powers(pow(self.base, -1, 1 << 64), 2 * len(units))
         sums = np.zeros(len(units) + 1, np.uint64)
         np.cumsum(units * self.up[:len(units)], out=sums[1:])
-        hashes = (sums[length:] - sums[:n]) * self.down[:n]
+        hashes = (sums[length::step] - sums[:n:step]) * self.down[:n:step]
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes ^= hashes >> np.uint64(32)
@@ -66,7 +66,7 @@ def block_table(texts: DataFrame, units: Units, block: int, table_bits: int) ->
         hasher = WindowHashes()
         for batch in batches:
             for _, group in text_groups(batch["text"]):
-                found = [hasher(u, block)[::block] for u in units(group)]
+                found = [hasher(u, block, block) for u in units(group)]
                 bits = np.unique(np.concatenate([b for h in found for b in _bits(h, table_bits)]))
                 slots, first = np.unique(bits >> np.uint64(6), return_index=True)
                 masks = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(first) else bits

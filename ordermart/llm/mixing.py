@@ -99,3 +99,25 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  .select("doc_id", "size", "source", "source_size", "target",
                          (F.col("epochs") * F.col("size")
                           + F.greatest(F.lit(0), F.least(rest, F.col("size")))).cast("long").alias("taken")))
+
+
+def take_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   length_col: str | None = None) -> DataFrame:
+    """The mixed corpus: rows of ``docs`` as often as ``mix`` takes them.
+
+    A document taken in part comes once more with its first words only;
+    ``length_col``, if given, is set to the characters of each text. Rows with
+    a null id are left out, as the mix can't name them.
+    """
+    taken = (mix.where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id"))
+                .agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
+    words = F.when(F.col("_part") == F.col("_size"), F.col(text_col)).otherwise(
+        F.concat_ws("", F.slice(F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("_part"))))
+    whole = F.array_repeat("_size", (F.col("_taken") / F.col("_size")).cast("int"))
+    rest = F.col("_taken") % F.col("_size")
+    mixed = (docs.join(taken, docs[id_col] == taken["_taken_id"])
+                 .withColumn("_part", F.explode(F.when(rest > 0, F.concat(whole, F.array(rest))).otherwise(whole)))
+                 .withColumn(text_col, words))
+    if length_col:
+        mixed = mixed.withColumn(length_col, F.char_length(text_col).cast(docs.schema[length_col].dataType))
+    return mixed.select(docs.columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import boilerplate, exact_dedup, mixing, near_dedup, packing, passages, quality, secrets, toxicity
+from ordermart.llm import boilerplate, exact_dedup, mixing, near_dedup, packing, passages, quality, repeats, secrets, toxicity
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,3 +76,8 @@ def documents_without_repeated_passages(spark: SparkSession, source_dir: str) ->
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
     return near_dedup.near_duplicates(documents(spark, source_dir))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document outside strings that the corpus repeats."""
+    return repeats.drop_repeated_strings(documents(spark, source_dir))

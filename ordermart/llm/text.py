@@ -38,6 +38,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_kept(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs``, with all their columns, that (doc_id, kept) keeps."""
+    kept = verdicts.where("kept").select("doc_id")
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
+
+
 def text_groups(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts (null as empty) with the place of their first, in
     groups of about ``most_chars``, which bounds the memory of array work."""
