@@ -99,6 +99,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            .where("node != hub").select("band", "hub", "node"), "bands")
     sketches = nodes.select("node", "size", F.substring("registers", 1, 2 * COMPARED).alias("registers"))
 
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, group in text_groups(batch["text"]):
+                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:first + len(group)].to_numpy(),
+                                    "members": [s.tobytes() for s in shingles(group)]})
+
+    candidates = members.select("node").union(members.select("hub")).distinct()
+    sets = written(texts.join(candidates, texts["doc_id"] == candidates["node"], "left_semi").dropDuplicates(["doc_id"])
+                        .mapInPandas(full_sets, f"node {id_type}, members binary"), "shingles")
+
     def plausible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
             if len(pairs):
@@ -107,19 +117,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                       pairs["b_size"].to_numpy(), similarity)
                 yield pairs.loc[fits, ["a", "b"]]
 
-    first_pairs = written(
-        members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-               .join(sketches.withColumnRenamed("node", "a"), "a")
-               .join(sketches.select(F.col("node").alias("b"), F.col("size").alias("b_size"),
-                                     F.col("registers").alias("b_registers")), "b")
-               .mapInPandas(plausible, f"a {id_type}, b {id_type}"), "pairs")
-
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, group in text_groups(batch["text"]):
-                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:first + len(group)].to_numpy(),
-                                    "members": [s.tobytes() for s in shingles(group)]})
-
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
             links = []
@@ -129,14 +126,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 links.append(common >= similarity * (len(one) + len(two) - common))
             yield pairs.loc[links, ["a", "b"]]
 
+    def estimated(pairs: DataFrame) -> DataFrame:
+        side = sketches.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("registers").alias("b_registers"))
+        return written(pairs.join(sketches.withColumnRenamed("node", "a"), "a").join(side, "b")
+                            .mapInPandas(plausible, f"a {id_type}, b {id_type}"), "pairs")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sets = written(texts.join(wanted, texts["doc_id"] == wanted["node"], "left_semi").dropDuplicates(["doc_id"])
-                            .mapInPandas(full_sets, f"node {id_type}, members binary"), "shingles")
         side = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"{name}_members"))
         return saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(similar, f"a {id_type}, b {id_type}"))
 
-    links = confirmed(first_pairs)
+    # Each set is first held against the one it shares most bands with, which
+    # joins most groups; then against the first sets of other groups in its bands.
+    pairs = saved(members.groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("bands")))
+    links = confirmed(estimated(pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a"))))
+    groups = connected_components(links)
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    apart = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+                  .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
+    links = saved(links.union(confirmed(estimated(apart))))
     groups = connected_components(links)
 
     # Where a band still holds several groups, its other pairs are compared too.

@@ -14,10 +14,12 @@ length.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def cover_sample(raw: bytes, length: int, hasher: WindowHashes) -> tuple[np.ndar
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 400) -> DataFrame:
+                          length: int = 400, most_sorted: int = 20_000) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that starts more than
     once in the corpus, all occurrences included.
 
@@ -63,6 +65,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     UTF-8), ``n_removed``, ``n_spans`` (maximal runs removed) and
     ``kept_sha256`` (of the remaining bytes).
 
+    A bucket of up to ``most_sorted`` different runs is sorted in one task.
     Strings are judged on the input and never span two documents. A null text
     is empty; repeated rows are copies of each other; ids may be null.
     """
@@ -105,21 +108,64 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 for at, raw in parts(text):
                     rank, first, count = cover_sample(raw, length, hasher)
                     chosen = np.flatnonzero(np.isin(first + at, starts))
+                    strings = [raw[first[i]:first[i] + count[i] + length - 1] for i in chosen]
                     yield pd.DataFrame({
                         "rank": rank[chosen].view(np.int64), "key": key, "start": first[chosen] + at,
-                        "bytes": [raw[first[i]:first[i] + count[i] + length - 1] for i in chosen]})
-
-    def sort_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
+                        "run": [xxhash.xxh3_128_digest(s) for s in strings], "bytes": strings})
+
+    # Equal runs of suffixes are equal throughout, so one of each is sorted with the rest of its bucket.
+    runs = written(repeating.mapInPandas(suffixes, "rank long, key binary, start long, run binary, bytes binary"), "suffixes")
+    different = written(runs.groupBy("rank", "run").agg(F.count("*").alias("places"), F.max("bytes").alias("bytes")), "runs")
+    buckets = (different.groupBy("rank").agg(F.count("*").alias("runs")).where("runs > 1")
+                        .withColumn("again", F.xxhash64("rank")))
+    mixed = written(different.withColumn("again", F.xxhash64("rank")).join(buckets, ["again", "rank"])
+                             .select("rank", "run", "places", "bytes", "runs"), "buckets")
+
+    def repeated(strings: list[np.ndarray]) -> list[np.ndarray]:
+        """Places in each array whose value occurs again in any of them."""
+        every = np.concatenate(strings)
+        order = np.argsort(every, kind="stable")
+        same = every[order][1:] == every[order][:-1]
+        again = np.zeros(len(every), bool)
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        return [np.flatnonzero(a) for a in np.split(again, np.cumsum([len(s) for s in strings])[:-1])]
+
+    def sort_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher, held = WindowHashes(), None
+        for batch in itertools.chain(batches, [None]):
+            rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            # The last bucket may go on in the next batch.
+            ended = np.ones(len(rows), bool) if batch is None else (rows["rank"] != rows["rank"].iloc[-1]).to_numpy()
+            held, rows = rows[~ended], rows[ended]
+            if len(rows):
+                found = repeated([hasher(byte_units(raw), length) for raw in rows["bytes"]])
+                yield pd.DataFrame({"rank": rows["rank"], "run": rows["run"], "offsets": found})
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WindowHashes()
-        strings = [hasher(byte_units(raw), length) for raw in bucket["bytes"]]
-        _, which, times = np.unique(np.concatenate(strings), return_inverse=True, return_counts=True)
-        ends = np.cumsum([len(s) for s in strings])[:-1]
-        found = [np.flatnonzero(again) + start for again, start in zip(np.split(times[which] > 1, ends), bucket["start"])]
-        return pd.DataFrame({"key": bucket["key"], "starts": found})[[len(f) > 0 for f in found]]
-
-    removed = (repeating.mapInPandas(suffixes, "rank long, key binary, start long, bytes binary")
-                        .groupBy("rank").applyInPandas(lambda b: sort_bucket(b), "key binary, starts array<long>")
-                        .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+        for batch in batches:
+            for rank, run, raw in zip(batch["rank"], batch["run"], batch["bytes"]):
+                strings = hasher(byte_units(raw), length)
+                yield pd.DataFrame({"string": strings.view(np.int64), "offset": np.arange(len(strings))}).assign(rank=rank, run=run)
+
+    found = "rank long, run binary, offsets array<long>"
+    small = (mixed.where(F.col("runs") <= most_sorted).select("rank", "run", "bytes").repartition("rank")
+                  .sortWithinPartitions("rank").mapInPandas(sort_buckets, found))
+    # A bucket too large for one task is split into its strings.
+    strings = mixed.where(F.col("runs") > most_sorted).mapInPandas(split, "string long, offset long, rank long, run binary")
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string", F.xxhash64("string").alias("again"))
+    large = (strings.withColumn("again", F.xxhash64("string")).join(twice, ["again", "string"])
+                    .groupBy("rank", "run").agg(F.collect_list("offset").alias("offsets")))
+    partly = small.unionByName(large)
+    all_offsets = F.sequence(F.lit(0).cast("long"), F.octet_length("bytes").cast("long") - length)
+    offsets = (different.where("places > 1").select("rank", "run", all_offsets.alias("offsets"))
+                        .unionByName(partly.join(different.where("places = 1").select("run"), "run", "left_semi")))
+    offsets = saved(offsets)
+    removed = (runs.select("run", "key", "start").join(offsets.select("run", "offsets"), "run")
+                   .select("key", F.transform("offsets", lambda o: o + F.col("start")).alias("starts"))
+                   .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
