@@ -15,8 +15,9 @@ from ordermart.llm.components import connected_components
 from ordermart.llm.passages import word_units
 from ordermart.llm.text import saved, text_groups, written
 
-# Registers fall into bands of ROWS. At a similarity of 0.75 all bands of a pair differ once in 400,000 times.
-BANDS, ROWS = 50, 5
+# Registers fall into bands of ROWS. Pairs that agree in two bands are compared; at a similarity of 0.75
+# a pair agrees in fewer about twice in a million times.
+BANDS, ROWS = 60, 5
 COMPARED = 128  # registers that the likelihood uses
 BASE, RATE = 1.001, 20.0
 _MULTIPLIERS = np.random.default_rng(2024).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -89,7 +90,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = written(rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.max("registers").alias("registers")), "sets")
 
-    # Sets that agree in a whole band are candidates. The first set of a band is held against all others.
+    # Sets that agree in bands are candidates. The first set of a band is held against all others.
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
     bands = nodes.where("node is not null").select("node", F.explode(keys).alias("band"))
@@ -137,7 +138,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Each set is first held against the one it shares most bands with, which
     # joins most groups; then against the first sets of other groups in its bands.
-    pairs = saved(members.groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("bands")))
+    pairs = saved(members.groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("bands")).where("bands > 1"))
     links = confirmed(estimated(pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a"))))
     groups = connected_components(links)
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
