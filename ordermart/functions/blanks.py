@@ -65,11 +65,11 @@ def money_sum(c: Column | str) -> Column:
     Whole cents are summed as 64-bit integers, which keeps the aggregation
     in fast fixed-width code and makes the result independent of partition
     order; any sub-cent remainder (none for two-decimal money) is summed as a
-    double and added back, so no value is rounded away. Null when every
-    input is null.
+    double and added back, so no value is rounded away. NaN counts as null. Null
+    when every input is null.
     """
-    x = _c(c)
-    cents = F.round(x * 100)
+    x = F.nanvl(_c(c), F.lit(None).cast("double"))
+    cents = F.rint(x * 100)
     whole = F.sum(cents.cast("long"))
     rest = F.sum(x - cents / 100)
     return (whole.cast("double") / 100 + rest).alias("money_sum")

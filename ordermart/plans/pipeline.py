@@ -64,17 +64,16 @@ def read_clean_csv(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 def warehouse_append_to(spark: SparkSession, source_dir: str, warehouse_dir: str,
                         load_id: str | None = None) -> DataFrame:
-    """Append the clean tables to the warehouse as one idempotent load."""
-    m = Mart(spark, source_dir)
-    clean = m.clean()
-    if load_id is None:
-        load_id = warehouse.snapshot_id({t: m.raw(t) for t in CLEAN_TABLES})
-    return warehouse.append_tables(spark, clean, warehouse_dir, load_id)
+    """Append the clean tables to the warehouse as one load.
+
+    A run that was stopped part-way is finished by the next one; every other
+    run appends. Running an explicit ``load_id`` again replaces that load."""
+    return warehouse.append_tables(spark, Mart(spark, source_dir).clean(), warehouse_dir, source_dir, load_id)
 
 
 def warehouse_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the eight clean tables to the warehouse under the shared folder as one
-    idempotent load; rows loaded per table."""
+    load; rows loaded per table."""
     return warehouse_append_to(spark, source_dir, work_dir(spark, "ordermart", "warehouse"))
 
 

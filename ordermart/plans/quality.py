@@ -15,7 +15,7 @@ from ..operators import profiling as P
 from ..operators.cleaning import repeated_key_marks
 from ..sources.schemas import (CLEAN_TABLES, DECLARED_LENGTHS, ORDER_TIME_COLUMNS,
                                PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES)
-from ..sources.tables import read_raw
+from ..sources.tables import read_raw, read_stored
 from .model import Mart
 from .model_sql import MODEL_CTES, parsed_time_sql
 
@@ -25,8 +25,8 @@ def _raw(spark, source_dir, tables=RAW_TABLES) -> dict[str, DataFrame]:
 
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row and column count of each of the nine raw tables."""
-    return P.union_all([P.table_shape(df, t) for t, df in _raw(spark, source_dir).items()])
+    """Row and column count of each of the nine raw tables, as stored."""
+    return P.union_all([P.table_shape(read_stored(spark, source_dir, t), t) for t in RAW_TABLES])
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(
@@ -36,8 +36,8 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per raw column: position, type, non-null count and longest text in characters."""
-    return P.union_all([P.column_profile(df, t) for t, df in _raw(spark, source_dir).items()])
+    """Per stored column: position, type, non-null count and longest text in characters."""
+    return P.union_all([P.column_profile(read_stored(spark, source_dir, t), t) for t in RAW_TABLES])
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -84,8 +84,11 @@ def _long_values(spark, source_dir, pairs) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-null count, distinct values, most frequent value and its frequency."""
-    return P.describe_categorical(_long_values(spark, source_dir, CATEGORICAL_COLUMNS)).select(
-        "table_name", "column_name", "count", "unique", "top", "freq")
+    columns = spark.createDataFrame(list(CATEGORICAL_COLUMNS), "table_name string, column_name string")
+    found = P.describe_categorical(_long_values(spark, source_dir, CATEGORICAL_COLUMNS))
+    return columns.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("count", F.lit(0)).alias("count"),
+        F.coalesce("unique", F.lit(0)).alias("unique"), "top", "freq")
 
 
 DESCRIBE_CATEGORICAL_SQL = " UNION ALL ".join(

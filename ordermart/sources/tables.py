@@ -1,9 +1,9 @@
 """Reading the raw tables.
 
 Each raw table is one Parquet dataset named after the table inside a source
-folder. Reads use the declared schema, so column pruning and filter pushdown
-reach the scan and a drifting file fails loudly instead of silently changing
-types.
+folder. ``read_raw`` returns the declared columns in their declared types: a
+missing column or a value that doesn't fit fails the job, further columns are
+left out. ``read_stored`` returns a table as it is, for profiling.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import RAW_SCHEMAS, RAW_TABLES
+from .schemas import RAW_SCHEMAS
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -28,9 +28,9 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_all_raw(spark: SparkSession, source_dir: str,
-                 tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, source_dir, t) for t in tables}
+def read_stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One raw table with its columns and types as stored."""
+    return spark.read.parquet(table_path(source_dir, table))
 
 
 def conform(df: DataFrame, schema: T.StructType, null_tokens: tuple[str, ...] = ()) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Appends are keyed by a load id. Each table stores its loads as
 ``load_id=<id>`` partitions and a load writes with dynamic partition
-overwrite, so re-running a load (after a crash, or by mistake) replaces that
-load's partition instead of adding its rows again, while other loads stay
-untouched. A new load id appends.
+overwrite. Every run is a new load and appends, whatever its files are
+called. Only a load that was stopped part-way keeps its id: started again, it
+replaces its own partitions and finishes, so no row is doubled or lost.
 
 Published model tables are replaced as a whole. Facts are stored by purchase
 date so date-range queries prune files; they are range-partitioned on
@@ -16,24 +16,29 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from .outputs import guarded_write
+from .outputs import Folder, guarded_write
 
 LOAD_COLUMN = "load_id"
+LOADS = "_loads"  # records of started and finished loads
 
 
-def snapshot_id(frames: dict[str, DataFrame]) -> str:
-    """A load id derived from the input files, stable across restarts of the
-    same load and new for new input."""
-    h = hashlib.sha1()
-    for name in sorted(frames):
-        h.update(name.encode())
-        for f in sorted(frames[name].inputFiles()):
-            h.update(f.encode())
-    return h.hexdigest()[:16]
+def current_load(spark: SparkSession, warehouse_dir: str, source: str) -> str:
+    """Id for loading ``source`` now: that of a load of the same source that
+    was started but not finished, or else a new one, recorded as started."""
+    loads = Folder(spark, f"{warehouse_dir.rstrip('/')}/{LOADS}")
+    prefix = hashlib.sha256(source.encode()).hexdigest()[:12]
+    names = set(loads.names())
+    for name in sorted(names):
+        if name.startswith(prefix) and name.endswith(".started") and name.replace(".started", ".finished") not in names:
+            return name.removesuffix(".started")
+    load_id = f"{prefix}-{uuid.uuid4().hex}"
+    loads.add(f"{load_id}.started")
+    return load_id
 
 
 def append_load(df: DataFrame, path: str, load_id: str) -> int:
@@ -43,17 +48,21 @@ def append_load(df: DataFrame, path: str, load_id: str) -> int:
     out = df.withColumn(LOAD_COLUMN, F.lit(load_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
     guarded_write(df.sparkSession, path,
                   lambda: out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                             .partitionBy(LOAD_COLUMN).parquet(path),
-                  keeps_marker=True)
+                             .partitionBy(LOAD_COLUMN).parquet(path))
     return int(obs.get["rows"])
 
 
 def append_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_dir: str,
-                  load_id: str | None = None) -> DataFrame:
-    """Append every table as one load; returns rows loaded per table."""
-    load_id = load_id or snapshot_id(tables)
-    rows = [(name, append_load(df, os.path.join(warehouse_dir, name), load_id))
+                  source: str, load_id: str | None = None) -> DataFrame:
+    """Append every table as one load of ``source``; returns rows loaded per table.
+
+    Without a ``load_id``, an unfinished load of the source is finished and
+    anything else is a new load."""
+    load = load_id or current_load(spark, warehouse_dir, source)
+    rows = [(name, append_load(df, os.path.join(warehouse_dir, name), load))
             for name, df in tables.items()]
+    if load_id is None:
+        Folder(spark, f"{warehouse_dir.rstrip('/')}/{LOADS}").add(f"{load}.finished")
     return spark.createDataFrame(rows, "table_name string, rows_loaded long")
 
 
@@ -72,8 +81,3 @@ def replace_table(df: DataFrame, path: str, date_col: str | None = None,
         writer = out.write.mode("overwrite")
     guarded_write(df.sparkSession, path, lambda: writer.parquet(path))
     return int(obs.get["rows"])
-
-
-def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a published table back in its declared column order."""
-    return spark.read.parquet(path).select(*columns)

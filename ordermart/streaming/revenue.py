@@ -31,7 +31,7 @@ def _order_dates(batch: DataFrame) -> DataFrame:
 
 def _item_money(batch: DataFrame) -> DataFrame:
     total = F.col("price") + F.col("freight_value")
-    cents = F.round(total * 100)
+    cents = F.rint(total * 100)
     return batch.groupBy("order_id").agg(
         F.sum(cents.cast("long")).alias("cents"), F.sum(total - cents / 100).alias("rest"),
         F.count(F.lit(1)).alias("items"))

@@ -52,8 +52,8 @@ def batch_contributions(orders: DataFrame, payments: DataFrame,
     """One row per order id touched by the batch, with its additive roll-ups."""
     o = (clean_orders(orders).select("order_id", *ORDER_COLUMNS)
          .distinct().withColumn("has_order", F.lit(True)))
-    v = F.col("payment_value")
-    cents = F.round(v * 100)
+    v = F.nanvl("payment_value", F.lit(None).cast("double"))
+    cents = F.rint(v * 100)
     p = (payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum(cents.cast("long")).alias("pay_cents"), F.sum(v - cents / 100).alias("pay_rest"),
         F.count(F.lit(1)).alias("pay_rows"), F.count(v).alias("pay_values")))
@@ -124,7 +124,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: str, orders: Data
     merged = merged.checkpoint()
     guarded_write(spark, table_dir, lambda: (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("bucket").parquet(table_dir)), keeps_marker=True)
+              .partitionBy("bucket").parquet(table_dir)))
     return contrib.count()
 
 

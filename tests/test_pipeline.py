@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import pipeline
 from ordermart.plans.model import Mart
-from ordermart.sources import csv_io
+from ordermart.sources import csv_io, warehouse
 from ordermart.sources.schemas import CLEAN_TABLES, clean_schema
 
 from .conftest import data_dir
@@ -68,21 +68,56 @@ def test_export_clean_csv_reads_back_equal(spark):
     assert pipeline.read_clean_csv(spark, out_dir, "sellers").count() == written["sellers"]
 
 
-def test_warehouse_append_is_idempotent_per_load(spark):
-    src = data_dir("sf0.001")
-    wh = _scratch()
+def test_every_complete_warehouse_run_appends(spark):
+    src, wh = data_dir("sf0.001"), _scratch()
     first = {r.table_name: r.rows_loaded for r in pipeline.warehouse_append_to(spark, src, wh).collect()}
-    # a restart of the same load replaces it
     pipeline.warehouse_append_to(spark, src, wh)
     for t in CLEAN_TABLES:
-        assert spark.read.parquet(os.path.join(wh, t)).count() == first[t]
-    # a new load appends
-    pipeline.warehouse_append_to(spark, src, wh, load_id="second")
+        assert spark.read.parquet(os.path.join(wh, t)).count() == 2 * first[t]
     stored = spark.read.parquet(os.path.join(wh, "order_headers"))
-    assert stored.count() == 2 * first["order_headers"]
-    assert dict(stored.schema.fields and [(f.name, f.dataType.simpleString())
-                                          for f in stored.schema.fields])["order_purchase_timestamp"] \
-        == "timestamp_ntz"
+    assert dict(stored.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
+
+
+def test_new_rows_under_the_same_file_name_append(spark):
+    wh, src = _scratch(), _scratch() + "/rows"
+    for n in (5, 3):
+        spark.range(n).write.mode("overwrite").parquet(src)
+        warehouse.append_tables(spark, {"t": spark.read.parquet(src)}, wh, src)
+    assert spark.read.parquet(wh + "/t").count() == 8
+
+
+def test_stopped_warehouse_load_is_finished_once(spark, monkeypatch):
+    import pytest
+    wh, tables = _scratch(), {"a": spark.range(4), "b": spark.range(6)}
+    warehouse.append_tables(spark, tables, wh, "source")
+    append = warehouse.append_load
+
+    def stops_at_b(df, path, load_id):
+        if path.endswith("/b"):
+            raise KeyboardInterrupt
+        return append(df, path, load_id)
+
+    monkeypatch.setattr(warehouse, "append_load", stops_at_b)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.append_tables(spark, tables, wh, "source")
+    monkeypatch.setattr(warehouse, "append_load", append)
+    warehouse.append_tables(spark, tables, wh, "source")
+    assert [spark.read.parquet(f"{wh}/{t}").count() for t in "ab"] == [8, 12]
+
+
+def test_job_stopped_after_its_data_can_start_again(spark):
+    import pytest
+    from ordermart.sources.outputs import guarded_write
+    path = _scratch() + "/out"
+
+    def stopped():
+        spark.range(2).write.mode("overwrite").parquet(path)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        guarded_write(spark, path, stopped)
+    guarded_write(spark, path, lambda: spark.range(5).write.mode("overwrite").parquet(path))
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_publish_star_schema_replaces(spark):
