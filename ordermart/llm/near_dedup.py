@@ -18,7 +18,6 @@ from ordermart.llm.text import saved, text_groups, written
 # Registers fall into bands of ROWS. Pairs that agree in two bands are compared; at a similarity of 0.75
 # a pair agrees in fewer about twice in a million times.
 BANDS, ROWS = 60, 5
-COMPARED = 128  # registers that the likelihood uses
 BASE, RATE = 1.001, 20.0
 _MULTIPLIERS = np.random.default_rng(2024).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -37,23 +36,23 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 def may_be_similar(higher: np.ndarray, lower: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     """Whether a similarity of ``least`` or more is plausible for pairs of
-    sets with ``a`` and ``b`` members, of whose ``COMPARED`` registers so many
+    sets with ``a`` and ``b`` members, of whose registers so many
     are higher or lower in the first set.
 
     The joint likelihood of the three counts at ``least`` is held against
-    their own best fit; five standard deviations below it rule a pair out.
+    their own best fit; 4.5 standard deviations below it rule a pair out.
     """
-    equal = COMPARED - higher - lower
+    equal = len(_MULTIPLIERS) - higher - lower
     union = (a + b) / (1 + least)
     shares = (np.full(len(equal), least), a / union - least, b / union - least)
     possible = (shares[1] >= -1e-9) & (shares[2] >= -1e-9)  # else the sizes rule it out
-    gap = sum(count * np.log(np.maximum(count, 1) / COMPARED / np.maximum(share, 2e-3))
+    gap = sum(count * np.log(np.maximum(count, 1) / len(_MULTIPLIERS) / np.maximum(share, 2e-3))
               for count, share in zip((equal, higher, lower), shares))
-    return possible & ((equal >= least * COMPARED) | (2 * gap <= 25))
+    return possible & ((equal >= least * len(_MULTIPLIERS)) | (2 * gap <= 4.5 ** 2))
 
 
 def _numbers(packed: pd.Series, kind: type) -> np.ndarray:
-    return np.stack([np.frombuffer(p, kind)[:COMPARED] for p in packed])
+    return np.stack([np.frombuffer(p, kind) for p in packed])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,7 +97,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .where("hub != last").select("band", "hub", F.xxhash64("band").alias("again")))
     members = written(bands.withColumn("again", F.xxhash64("band")).join(crowded, ["again", "band"])
                            .where("node != hub").select("band", "hub", "node"), "bands")
-    sketches = nodes.select("node", "size", F.substring("registers", 1, 2 * COMPARED).alias("registers"))
+    sketches = nodes.select("node", "size", "registers")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
