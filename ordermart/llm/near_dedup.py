@@ -19,6 +19,8 @@ from ordermart.llm.text import saved, text_groups, written
 # a pair agrees in fewer about twice in a million times.
 BANDS, ROWS = 60, 5
 BASE, RATE = 1.001, 20.0
+BLOCK = 2000  # sets of a band that one task compares with as many others
+SLICES, SLICE_BYTES = 40, 64_000_000  # least number of slices of all shingles, and the size from which there are more
 _MULTIPLIERS = np.random.default_rng(2024).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -51,10 +53,68 @@ def may_be_similar(higher: np.ndarray, lower: np.ndarray, a: np.ndarray, b: np.n
     return possible & ((equal >= least * len(_MULTIPLIERS)) | (2 * gap <= 4.5 ** 2))
 
 
+def are_similar(one: np.ndarray, two: np.ndarray, least: float) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``least`` or more."""
+    small, large = (one, two) if len(one) < len(two) else (two, one)
+    common = np.count_nonzero(large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small)
+    return common >= least * (len(one) + len(two) - common)
+
+
 def _numbers(packed: pd.Series, kind: type) -> np.ndarray:
     return np.stack([np.frombuffer(p, kind) for p in packed])
 
 
+def _bands_of_several_groups(labelled: DataFrame) -> DataFrame:
+    """Rows (band, node, component) of bands with more than one component,
+    with the number of nodes in the band."""
+    several = (labelled.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("nodes"))
+                       .where("one != other").select("band", "nodes", F.xxhash64("band").alias("again")))
+    return saved(labelled.withColumn("again", F.xxhash64("band")).join(several, ["again", "band"]).drop("again"))
+
+
+def _in_blocks(bands: DataFrame) -> DataFrame:
+    """Deal the nodes of each band into blocks of about ``BLOCK``, and repeat
+    them for each pair (low, high) of blocks, which bounds a task's rows."""
+    blocks = F.ceil(F.col("nodes") / BLOCK)
+    dealt = bands.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return dealt.select("band", "node", "component", "block", F.least("block", "with").alias("low"),
+                        F.greatest("block", "with").alias("high"))
+
+
+def _shared_with_other_groups(sets: DataFrame, id_type: str) -> DataFrame:
+    """How many shingles of each set occur in a set of another component:
+    (node, shared). No set of another component has more in common with it.
+
+    Sets (node, component, members) are cut into slices by hash, and each
+    slice is counted by itself.
+    """
+    slices = SLICES + int(sets.agg(F.coalesce(F.sum(F.octet_length("members")), F.lit(0))).first()[0]) // SLICE_BYTES
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for node, component, members in zip(batch["node"], batch["component"], batch["members"]):
+                hashes = np.frombuffer(members, np.uint64)
+                places = (hashes % np.uint64(slices)).astype(np.int64)
+                order = np.argsort(places, kind="stable")
+                filled, starts = np.unique(places[order], return_index=True)
+                rows += [(int(at), node, component, part.tobytes()) for at, part in zip(filled, np.split(hashes[order], starts[1:]))]
+            yield pd.DataFrame(rows, columns=["slice", "node", "component", "members"])
+
+    def count(batch: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(m, np.uint64) for m in batch["members"]]
+        owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        group = pd.Series(pd.factorize(batch["component"])[0][owner]).groupby(np.concatenate(parts))
+        several = group.transform("min") != group.transform("max")
+        return pd.DataFrame({"node": batch["node"], "shared": np.bincount(owner, several, len(parts)).astype(np.int64)})
+
+    return (sets.select("node", "component", "members")
+                .mapInPandas(cut, f"slice long, node {id_type}, component {id_type}, members binary")
+                .groupBy("slice").applyInPandas(count, f"node {id_type}, shared long")
+                .groupBy("node").agg(F.sum("shared").alias("shared")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 5, similarity: float = 0.75) -> DataFrame:
     """Group documents whose sets of ``shingle``-word sequences have a Jaccard
@@ -90,8 +150,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.max("registers").alias("registers")), "sets")
 
     # Sets that agree in bands are candidates. The first set of a band is held against all others.
+    # The last six bits of a band's key are its place.
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
+        i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))).bitwiseAND(F.lit(-64)).bitwiseOR(i.cast("long")))
     bands = nodes.where("node is not null").select("node", F.explode(keys).alias("band"))
     crowded = (bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                     .where("hub != last").select("band", "hub", F.xxhash64("band").alias("again")))
@@ -119,12 +180,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
-            links = []
-            for a, b in zip(pairs["a_members"], pairs["b_members"]):
-                one, two = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                links.append(common >= similarity * (len(one) + len(two) - common))
-            yield pairs.loc[links, ["a", "b"]]
+            yield pairs.loc[[are_similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), similarity)
+                             for a, b in zip(pairs["a_members"], pairs["b_members"])], ["a", "b"]]
 
     def estimated(pairs: DataFrame) -> DataFrame:
         side = sketches.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("registers").alias("b_registers"))
@@ -147,22 +204,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links)
 
     # Where a band still holds several groups, its other pairs are compared too.
+    labelled = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    unsettled = _bands_of_several_groups(saved(labelled))
+    shared = _shared_with_other_groups(
+        sets.join(unsettled.select("node", "component").distinct(), "node"), id_type)
+
     def across(batch: pd.DataFrame) -> pd.DataFrame:
-        sketched, sizes = _numbers(batch["registers"], np.uint16), batch["size"].to_numpy()
-        group, node, pairs = batch["component"].to_numpy(), batch["node"].to_numpy(), []
-        for i in range(len(batch) - 1):
-            other = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
-            fits = other[may_be_similar((sketched[i] > sketched[other]).sum(1), (sketched[i] < sketched[other]).sum(1),
-                                        np.full(len(other), sizes[i]), sizes[other], similarity)]
-            pairs.append(np.stack([np.minimum(node[i], node[fits]), np.maximum(node[i], node[fits])], 1))
-        return pd.DataFrame(np.concatenate(pairs) if pairs else [], columns=["a", "b"])
-
-    labelled = saved(members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")))
-    open_bands = (labelled.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other"))
-                          .where("one != other").select("band", F.xxhash64("band").alias("again")))
-    rest = (labelled.withColumn("again", F.xxhash64("band")).join(open_bands, ["again", "band"]).join(sketches, "node")
-                    .groupBy("band").applyInPandas(across, f"a {id_type}, b {id_type}"))
-    more = confirmed(written(rest.distinct(), "pairs"))
+        sketched, sizes, most = _numbers(batch["registers"], np.uint16), batch["size"].to_numpy(), batch["shared"].to_numpy()
+        group, node, block = batch["component"].to_numpy(), batch["node"].to_numpy(), batch["block"].to_numpy()
+        apart, place = batch["low"].iloc[0] != batch["high"].iloc[0], batch["band"].iloc[0] & 63
+        partners, needed = [node[:0]] * len(batch), np.zeros(len(batch), bool)
+        for i in np.flatnonzero(block == batch["low"].iloc[0]):
+            other = np.flatnonzero((group != group[i]) & ((block != block[i]) if apart else (np.arange(len(batch)) > i)))
+            common = np.minimum(most[i], most[other])
+            other = other[common >= similarity * (sizes[i] + sizes[other] - common)]
+            higher, lower = sketched[i] > sketched[other], sketched[i] < sketched[other]
+            bands = ~(higher | lower).reshape(-1, BANDS, ROWS).any(2)
+            # A pair belongs to the first two bands it shares; if one set leads both, they have been compared.
+            fits = other[(bands.sum(1) > 1) & (bands[:, :place].sum(1) < 2)
+                         & may_be_similar(higher.sum(1), lower.sum(1), np.full(len(other), sizes[i]), sizes[other], similarity)]
+            partners[i], needed[i], needed[fits] = node[fits], needed[i] or len(fits) > 0, True
+        return batch[["band", "low", "high", "node"]].assign(partners=partners)[needed]
+
+    def similar_partners(batch: pd.DataFrame) -> pd.DataFrame:
+        hashes = {node: np.frombuffer(m, np.uint64) for node, m in zip(batch["node"], batch["members"])}
+        return pd.DataFrame([(min(a, b), max(a, b)) for a, partners in zip(batch["node"], batch["partners"]) for b in partners
+                             if are_similar(hashes[a], hashes[b], similarity)], columns=["a", "b"])
+
+    blocks = ["band", "low", "high"]
+    rest = written(_in_blocks(unsettled).join(sketches, "node").join(shared, "node").where(F.col("shared") >= similarity * F.col("size"))
+                   .groupBy(blocks).applyInPandas(across, f"band long, low long, high long, node {id_type}, partners array<{id_type}>"), "partners")
+    more = saved(rest.join(sets, "node").groupBy(blocks).applyInPandas(similar_partners, f"a {id_type}, b {id_type}").distinct())
     groups = groups if more.isEmpty() else connected_components(links.union(more))
 
     named = saved(nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id")))
