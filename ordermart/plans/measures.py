@@ -58,6 +58,7 @@ REACH = {
 }
 REACH["people"] = REACH["orders"]
 PERIOD_COLUMNS = ("quarter", "month")
+PERIOD_LABELS = {"quarter_label": "quarter", "month_abbr": "month"}
 
 
 @dataclass(frozen=True)
@@ -264,6 +265,14 @@ def _filter(df: DataFrame, where: dict) -> DataFrame:
     return df
 
 
+def filtered_items(mart: Mart, where: dict) -> DataFrame:
+    """Order items under filters on any dimension columns that reach them."""
+    df = fact_frame(mart, "items", set(where))
+    if set(where) & set(DATE_COLUMNS):
+        df = df.where(mart.in_calendar())
+    return _filter(df, where)
+
+
 def _aggregate(mart: Mart, fact: str, bases: list[str], by: list[str], where: dict,
                in_calendar: bool) -> DataFrame:
     df = fact_frame(mart, fact, set(by) | set(where))
@@ -286,6 +295,7 @@ class _Group:
     where: tuple
     in_calendar: bool
     time: bool
+    prior: bool
     bases: list[str] = field(default_factory=list)
     variants: dict = field(default_factory=dict)
 
@@ -316,6 +326,10 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
     ``where`` maps a column to a value or a list of values (None matches
     null). Returns the ``by`` columns and one column per measure, one row per
     group where at least one measure is not null.
+
+    Prior-year measures cover the same selection a year earlier, so several
+    years or a few quarters may be selected without grouping by them.
+    Year-to-date measures have no single value there and raise an error.
     """
     by = list(by or [])
     where = dict(where or {})
@@ -327,6 +341,22 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
     date_by = [x for x in by if x in DATE_COLUMNS]
     date_where = {k: v for k, v in where.items() if k in DATE_COLUMNS}
     grain = None
+    if timed and any(x in PERIOD_LABELS for x in by):
+        numbered = evaluate(mart, measures, list(dict.fromkeys(PERIOD_LABELS.get(x, x) for x in by)), where)
+        labels = {"quarter_label": lambda: L.quarter_label("quarter"),
+                  "month_abbr": lambda: L.month_abbr(F.make_date(F.lit(2000), F.col("month"), F.lit(1)))}
+        return numbered.select(*[labels[x]().alias(x) if x in labels else x for x in by], *measures)
+
+    # A date selection that the groups don't show: prior-year values are
+    # aggregates of their own, over the selection moved back by a year.
+    moved = timed and ("year" in by or "year" in where) and (
+        "year" not in by and len(_values(where["year"])) != 1 or bool(set(date_where) - {"year", *by}))
+    if moved:
+        if any(n.variant in ("ytd", "ytd_py") for n in needs):
+            raise ValueError("year-to-date measures need one year, or groups by every date column in where")
+        if (set(date_by) | set(date_where)) - {"year", *PERIOD_COLUMNS, *PERIOD_LABELS}:
+            raise ValueError("prior-year measures take date columns of years, quarters and months only")
+        timed = False
     if timed:
         extra = set(date_by) - {"year", *PERIOD_COLUMNS}
         periods = [p for p in PERIOD_COLUMNS if p in date_by]
@@ -361,13 +391,16 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
         else:
             g_where = {k: v for k, v in where.items() if k in reach and k not in drop}
         uses_dates = any(k in DATE_COLUMNS for k in (*g_by, *g_where))
+        prior = moved and n.variant == "py"
+        if prior and "year" in g_where:
+            g_where["year"] = [y if y is None else int(y) - 1 for y in _values(g_where["year"])]
         is_time = timed and n.variant != "all_time" and "year" in g_by
         if is_time and years_needed:
             # a year selection needs only those years and the years before
             g_where["year"] = years_needed
         key = (b.fact, g_by, tuple(sorted((k, tuple(_values(v))) for k, v in g_where.items())),
-               uses_dates or is_time, is_time)
-        grp = groups.setdefault(key, _Group(b.fact, g_by, key[2], key[3], is_time))
+               uses_dates or is_time, is_time, prior)
+        grp = groups.setdefault(key, _Group(b.fact, g_by, key[2], key[3], is_time, prior))
         if n.base not in grp.bases:
             grp.bases.append(n.base)
         grp.variants.setdefault(n.base, set()).add(n.variant)
@@ -378,6 +411,10 @@ def evaluate(mart: Mart, measures: list[str], by: list[str] | None = None,
         agg = _aggregate(mart, grp.fact, grp.bases, list(grp.by), g_where, grp.in_calendar)
         if grp.time:
             agg = _time_shift(mart, agg, grp, grain)
+        elif grp.prior:
+            agg = agg.withColumnsRenamed({base: _v(base, "py") for base in grp.bases})
+            if "year" in grp.by:
+                agg = agg.withColumn("year", F.col("year") + 1).where(F.col("year") <= mart.calendar_end.year)
         else:
             for base in grp.bases:
                 variants = grp.variants[base]

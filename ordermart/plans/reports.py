@@ -8,13 +8,14 @@ rules and filter reachability.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.blanks import BAD_COLOR, GOOD_COLOR, blank_divide, money_sum, status
 from ..operators.profiling import attach_scalars, union_all
-from .measures import evaluate
+from .analytics import top_sellers_of
+from .measures import evaluate, filtered_items
 from .model import Mart
 from .model_sql import MODEL_CTES
 
@@ -536,6 +537,7 @@ def sales_page(spark: SparkSession, source_dir: str, year: int | None = None,
 
     ``categories``: the four switchable metrics per English category;
     ``top_sellers``: the sellers with the most revenue (ties by seller id);
+    ``sellers``: how many sellers sold anything (null if none did);
     ``payment_mix``: payments of the selected orders by type."""
     m = mart or Mart(spark, source_dir)
     where = {k: v for k, v in (("year", year), ("customer_state", customer_state))
@@ -545,8 +547,33 @@ def sales_page(spark: SparkSession, source_dir: str, year: int | None = None,
              for x in CATEGORY_METRICS]
     categories = (wide.select("product_category_english", F.explode(F.array(*items)).alias("x"))
                       .select("product_category_english", "x.metric", "x.value"))
-    sellers = (evaluate(m, ["total_revenue", "total_orders_by_category"],
-                        by=["seller_id", "seller_state"], where=where)
-               .orderBy(F.desc_nulls_last("total_revenue"), "seller_id").limit(top_n))
-    return {"categories": categories, "top_sellers": sellers,
+    items = filtered_items(m, where)
+    return {"categories": categories, "top_sellers": top_sellers_of(items, m.dim_sellers, top_n),
+            "sellers": items.agg(F.nullif(F.count_distinct("seller_id"), F.lit(0)).alias("total_sellers")),
             "payment_mix": payment_mix(spark, source_dir, year, customer_state, mart=m)}
+
+
+def sales_performance(spark: SparkSession, source_dir: str, year: int | None = 2018,
+                      customer_state: str | None = "SP", mart: Mart | None = None) -> DataFrame:
+    """The whole sales page in long form: (part, member, metric, value).
+
+    Parts are ``page`` (member null), ``category``, ``seller`` and
+    ``payment``. Both filters select orders; items and payments follow their
+    order. None switches a filter off."""
+    page = sales_page(spark, source_dir, year, customer_state, mart)
+
+    def part(name: str, df: DataFrame, member: Column, metrics: dict[str, str]) -> DataFrame:
+        values = [F.struct(F.lit(metric).alias("metric"), F.col(column).cast("double").alias("value"))
+                  for metric, column in metrics.items()]
+        return (df.select(F.lit(name).alias("part"), member.cast("string").alias("member"),
+                          F.explode(F.array(*values)).alias("x"))
+                  .select("part", "member", "x.metric", "x.value"))
+
+    categories = page["categories"].select(
+        F.lit("category").alias("part"), F.col("product_category_english").alias("member"), "metric", "value")
+    return union_all([
+        part("page", page["sellers"], F.lit(None), {"total_sellers": "total_sellers"}), categories,
+        part("seller", page["top_sellers"], F.col("seller_id"),
+             {"total_revenue": "total_revenue", "total_orders_by_category": "order_count"}),
+        part("payment", page["payment_mix"], F.col("payment_type"),
+             {x: x for x in ("payment_rows", "total_value", "share")})])

@@ -237,3 +237,34 @@ def test_people_measures_by_person(mart):
     assert (rows["u1"].total_unique_customers, rows["u1"].repeat_customers,
             rows["u1"].total_orders) == (1, 1, 2)
     assert rows["u2"].repeat_customers is None
+
+
+def test_prior_year_under_date_filters(mart):
+    both = evaluate(mart, ["total_revenue", "revenue_py"], [], {"year": [2017, 2018]}).collect()
+    assert [tuple(r) for r in both] == [(913.0, 385.0)]
+    quarter = evaluate(mart, ["revenue_py", "total_revenue"], ["year"], {"quarter": 1}).orderBy("year").collect()
+    assert [tuple(r) for r in quarter] == [(2017, None, 385.0), (2018, 385.0, 528.0)]
+    with pytest.raises(ValueError):
+        evaluate(mart, ["revenue_ytd"], [], {"year": [2017, 2018]})
+
+
+def test_period_labels_with_time_measures(mart):
+    quarters = {(r.year, r.quarter_label): r.revenue_py
+                for r in evaluate(mart, ["total_revenue", "revenue_py"], ["year", "quarter_label"]).collect()}
+    assert quarters[2018, "Q1"] == 385.0
+    months = {(r.year, r.month_abbr): r.revenue_ytd
+              for r in evaluate(mart, ["revenue_ytd"], ["year", "month_abbr"]).collect()}
+    assert (months[2017, "Jan"], months[2017, "Mar"], months[2018, "Jan"]) == (165.0, 385.0, 418.0)
+
+
+def test_sales_performance_filters_reach_every_part(mart, spark):
+    rows = {(r.part, r.member, r.metric): r.value
+            for r in reports.sales_performance(spark, mart.source_dir, 2018, "SP", mart=mart).collect()}
+    # o3, o5 and o6 are the orders of 2018 from SP; s2 sold all their items.
+    assert rows["page", None, "total_sellers"] == 1
+    assert rows["seller", "s2", "total_revenue"] == 374.0 and rows["seller", "s2", "total_orders_by_category"] == 2
+    assert rows["payment", "boleto", "share"] == 1 and rows["payment", "voucher", "total_value"] == 0
+    assert not any(member in ("s1", "credit_card") for _, member, _ in rows)
+    none = reports.sales_performance(spark, mart.source_dir, 2018, "XX", mart=mart).collect()
+    assert [tuple(r) for r in none if r.part == "page"] == [("page", None, "total_sellers", None)]
+    assert [r for r in none if r.part in ("seller", "payment")] == []
