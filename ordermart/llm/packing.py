@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark import TaskContext
@@ -15,30 +18,80 @@ from ordermart.llm.text import text_groups, written
 
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-class WordTokenizer:
-    """Token ids of whole texts for tokenizers that never join words across
-    white space; the ids of up to ``most_known`` words are remembered.
 
-    Ids come as packed little-endian 32-bit numbers.
+SIGNS = b".,;:!?*&$#%"
+
+
+class Known(dict):
+    """Answers of ``find``, remembered for at least the latest ``most`` / 2 and
+    at most ``most`` keys."""
+
+    def __init__(self, find: Callable[[bytes], bytes], most: int) -> None:
+        self.find, self.half, self.older = find, most // 2, {}
+
+    def __missing__(self, key: bytes) -> bytes:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        self[key] = found = self.find(key) if found is None else found
+        return found
+
+
+class WordTokenizer:
+    """Token ids of whole texts, for tokenizers that join neither words across
+    white space nor a letter or digit with ``SIGNS`` after it.
+
+    A new word is looked up without the signs at its end, and without case
+    where the tokenizer ignores that of A-Z. Where the tokenizer hands the
+    alphabet to its model as it is, so are all words of a-z. The ids of up to
+    ``most_known`` parts, and of half as many words, are remembered. Ids come as packed
+    little-endian 32-bit numbers.
     """
 
-    def __init__(self, definition: str, most_known: int = 1_000_000) -> None:
+    def __init__(self, definition: str, most_known: int = 1_600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.most_known = most_known
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        if len(self.known) > self.most_known:
-            self.known.clear()
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = b"".join([i.to_bytes(4, "little") for i in code.ids])
-        return [b"".join([known[word] for word in words]) for words in split]
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.model = self.tokenizer.model
+        self.letters_as_they_are = self._of_model(ascii_lowercase) == self._of_text(ascii_lowercase)
+        # Added tokens keep their case.
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts, self.known = Known(self._part, most_known), Known(self._word, most_known // 2)
+
+    def _of_text(self, part: str) -> list[int]:
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _of_model(self, part: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(part)]
+
+    def _part(self, part: bytes) -> bytes:
+        letters = self.letters_as_they_are and part.isalpha() and part.islower()
+        return array("I", (self._of_model if letters else self._of_text)(part.decode())).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        stem = word.rstrip(SIGNS)
+        if stem[-1:].isalnum() and stem != word:
+            return self.parts[stem] + self.parts[word[len(stem):]]
+        return self.parts[word]
+
+    def encode(self, text: str) -> bytes:
+        written = text.encode()
+        if self.ignores_case:
+            lower = written.lower()
+            if not any(token in lower for token in self.added):
+                written = lower
+        return b"".join(map(self.known.__getitem__, written.split()))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The worker's tokenizer: tasks that follow in the same worker find the
+    words known that earlier ones have met."""
+    return WordTokenizer(definition)
 
 
 class Packer:
@@ -89,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     32-bit token ids). Each document ends with ``end_id``. All sequences are
     full except one for each ``merged_tasks`` tasks.
 
-    The tokenizer must not join words across white space. A null or empty
+    ``WordTokenizer`` says which tokenizers fit. A null or empty
     text is the end id alone; repeated rows are packed as often as they come;
     an empty table gives no piece. Other columns are ignored.
     """
@@ -106,11 +159,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
-        tokenizer, packer = WordTokenizer(definition.value), Packer(task << 32, size, most_open)
+        tokenizer, packer = word_tokenizer(definition.value), Packer(task << 32, size, most_open)
         for batch in batches:
             for first, group in text_groups(batch["text"]):
                 full: list[tuple] = []
-                for doc, ids in zip(batch["doc_id"].iloc[first:], tokenizer.encode(group)):
+                for doc, ids in zip(batch["doc_id"].iloc[first:], map(tokenizer.encode, group)):
                     full += packer.add(doc, 0, len(ids) // 4 + 1, ids + end)
                 yield frame(full, None)
         yield frame(packer.rest(), task)
