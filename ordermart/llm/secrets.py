@@ -70,19 +70,27 @@ def randomness(token: Column) -> Column:
 
 
 def random_levels(tokens: DataFrame, false_share: float) -> DataFrame:
-    """For each length class of (length_class, p), the lowest level of ``p``
-    above which at most ``false_share`` of the tokens are ordinary text.
+    """For each length class of (length_class, token, p), the lowest level of
+    ``p`` above which no more than ``false_share`` of the different tokens are
+    ordinary text, as far as their number tells.
 
     Random tokens spread evenly over ``p``, and hardly any text lies above
-    one half, so twice the count there estimates all random ones; what a
-    level has beyond their share is text.
+    one half, so the count there estimates the random ones below. What a level
+    has beyond them is text, unless it is within three standard errors.
     """
     above = lambda level: F.count(F.when(F.col("p") > level, 1))
-    counts = tokens.groupBy("length_class").agg(*[above(x).alias(f"above_{i}") for i, x in enumerate(LEVELS)])
+    counts = (tokens.select("length_class", "token", "p").distinct()
+                    .groupBy("length_class").agg(*[above(x).alias(f"above_{i}") for i, x in enumerate(LEVELS)]))
     half = F.col(f"above_{len(LEVELS) - 1}")
-    fits = [F.when((half > 0) & (F.col(f"above_{i}") - 2 * half * (1 - x) <= false_share * F.col(f"above_{i}")), F.lit(x))
-            for i, x in enumerate(LEVELS)]
-    return counts.select("length_class", F.coalesce(*fits, F.lit(1.0)).alias("level"))
+
+    def fits(i: int, level: float) -> Column:
+        total, scale = F.col(f"above_{i}"), 1 - 2 * level
+        below = total - half
+        text = below - half * scale - 3 * F.sqrt(below + half * scale * scale)
+        return F.when(text <= false_share * total, F.lit(level))
+
+    # The last level, one half, always fits.
+    return counts.select("length_class", F.coalesce(*[fits(i, x) for i, x in enumerate(LEVELS)]).alias("level"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -113,7 +121,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     fixed = placed.select("doc_id", "random", *[lasting(k).alias(k) for k in FORMATS])
     clear = lambda s: ~F.exists(F.concat(*FORMATS), lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
     tested = saved(fixed.withColumn("random", F.transform(F.filter("random", clear), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), randomness(s["match"]).alias("p"),
+        s["start"].alias("start"), s["end"].alias("end"), randomness(s["match"]).alias("p"), F.xxhash64(s["match"]).alias("token"),
         F.floor(2 * F.log2(F.char_length(s["match"]))).cast("int").alias("length_class")))))
 
     levels = random_levels(tested.select(F.explode("random").alias("t")).select("t.*"), false_share)
