@@ -16,6 +16,16 @@ UNSEEN = r"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->"
 LINE_ENDS = r"(?i)</?(?:address|article|aside|body|br|div|footer|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>"
 
 
+# Host between "//" and the path, without user and port.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]+)"
+
+
+def url_host(url: Column) -> Column:
+    """Host of a URL in lower case, null if there is none. Crawled URLs may
+    have underscores in the host or unescaped signs that strict parsing refuses."""
+    return F.lower(F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.nullif(F.regexp_extract(url, HOST, 1), F.lit(""))))
+
+
 def html_lines(html: Column) -> Column:
     """Visible lines of a page: text between block tags, trimmed, none empty."""
     text = F.regexp_replace(html, F.lit(UNSEEN), F.lit(""))
@@ -35,7 +45,7 @@ def drop_boilerplate(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     lines and an empty text; repeated rows count as pages of their own.
     """
     lined = pages.select(
-        F.col(id_col).alias("page_id"), F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))).alias("host"),
+        F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
         html_lines(F.coalesce(F.col(html_col), F.lit(""))).alias("lines"))
     hosted = lined.where(F.col("host").isNotNull())
     totals = hosted.groupBy("host").agg(F.count("*").alias("pages"))
