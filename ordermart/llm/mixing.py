@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.text import WORD, saved
 
-BUCKETS = 1024
+# Key buckets for each factor of e.
+BUCKETS = 384
 
 
 def word_shape_quality(text: Column, size: Column) -> Column:
@@ -25,6 +26,13 @@ def word_shape_quality(text: Column, size: Column) -> Column:
     return F.greatest(F.exp(-F.abs(F.log(mean / 6.5))), F.lit(0.05))
 
 
+def key_bucket(key: Column) -> Column:
+    """Bucket of a sampling key, in key order. Its width is a share of the
+    key, as a quality weight only scales keys: whatever the weights, a bucket
+    gets about a thousandth of a source's rows at most."""
+    return F.floor(F.log(key) * BUCKETS)
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float,
                    most_epochs: int) -> DataFrame:
     """Add ``target`` to rows of (source, source_size).
@@ -74,7 +82,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
             .select("doc_id", "source", "size",
                     (-F.log(drawn) / word_shape_quality(F.col("text"), F.col("size"))).alias("key"))
-            .withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)))
+            .withColumn("bucket", key_bucket(F.col("key"))))
 
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share, most_epochs)
