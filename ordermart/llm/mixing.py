@@ -110,10 +110,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def take_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length_col: str | None = None) -> DataFrame:
+                   length_col: str | None = None, whole: bool = False) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as ``mix`` takes them.
 
-    A document taken in part comes once more with its first words only;
+    A document taken in part comes once more with its first words only or, if
+    ``whole`` is set, as a whole or not at all, whichever is nearer to the target;
     ``length_col``, if given, is set to the characters of each text. Rows with
     a null id are left out, as the mix can't name them.
     """
@@ -121,10 +122,11 @@ def take_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text
                 .agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
     words = F.when(F.col("_part") == F.col("_size"), F.col(text_col)).otherwise(
         F.concat_ws("", F.slice(F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("_part"))))
-    whole = F.array_repeat("_size", (F.col("_taken") / F.col("_size")).cast("int"))
-    rest = F.col("_taken") % F.col("_size")
+    times = F.col("_taken") / F.col("_size")
+    full = F.array_repeat("_size", (F.round(times) if whole else times).cast("int"))
+    rest = F.lit(0) if whole else F.col("_taken") % F.col("_size")
     mixed = (docs.join(taken, docs[id_col] == taken["_taken_id"])
-                 .withColumn("_part", F.explode(F.when(rest > 0, F.concat(whole, F.array(rest))).otherwise(whole)))
+                 .withColumn("_part", F.explode(F.when(rest > 0, F.concat(full, F.array(rest.cast("long")))).otherwise(full)))
                  .withColumn(text_col, words))
     if length_col:
         mixed = mixed.withColumn(length_col, F.char_length(text_col).cast(docs.schema[length_col].dataType))
