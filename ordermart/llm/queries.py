@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import boilerplate, exact_dedup, mixing, near_dedup, packing, passages, quality, repeats, secrets, toxicity
+from ordermart.llm import (alignment, boilerplate, clustering, exact_dedup, mixing, near_dedup, packing, passages, quality, repeats, secrets,
+                           toxicity, url_rules)
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,3 +82,33 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of every document outside strings that the corpus repeats."""
     return repeats.drop_repeated_strings(documents(spark, source_dir))
+
+
+def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a piece model cover every document."""
+    byte_level, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(documents(spark, source_dir), byte_level, pieces, keep=lambda groups: F.sha2(groups, 256))
+    return aligned.select("doc_id", *alignment.MEASURES, F.coalesce("groups", F.lit("")).alias("groups_sha256"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid."""
+    found = clustering.cluster_vectors(spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+# Which web addresses may be used.
+ADDRESS_RULES = """VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+    AS rules (host, path, verdict)"""
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the rules allow or block the address of every web page."""
+    pages = spark.read.parquet(f"{source_dir.rstrip('/')}/pages.parquet")
+    return url_rules.judge_urls(pages, spark.sql(f"SELECT * FROM {ADDRESS_RULES}"))

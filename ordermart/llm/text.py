@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.session import work_dir
@@ -56,3 +56,10 @@ def text_groups(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Ite
             first, group, chars = i + 1, [], 0
     if group:
         yield first, group
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the calling operator wrote itself
+    and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
