@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import analytics, approx, measures, model, pipeline, quality, reports
+from .plans import analytics, approx, measures, model, pipeline, quality, reports, studies
 from .plans.model import CALENDAR_END_KEY, CALENDAR_START_KEY
 from .session import build_session
 from .sources.outputs import guarded_write
@@ -49,6 +49,12 @@ JOBS = {
     "delivery_days_outliers": quality.delivery_days_outliers,
     "key_constraints": quality.key_constraints, "validation_pass": quality.validation_pass,
     "anomaly_rows": quality.anomaly_rows, "preview_rows": quality.preview_rows,
+    "relationship_checks": quality.relationship_checks,
+    # studies
+    "satisfaction_drivers": studies.satisfaction_drivers,
+    "shipping_routes": studies.shipping_routes, "cohort_retention": studies.cohort_retention,
+    "seller_scorecard": studies.seller_scorecard,
+    "payment_reconciliation": studies.payment_reconciliation,
     # measures and report datasets
     "slice_measures": measures.slice_measures, "measures_by_year": measures.measures_by_year,
     "sales_measures_by_year": reports.sales_measures_by_year,

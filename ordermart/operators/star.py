@@ -103,18 +103,21 @@ def distinct_orders(clean_orders: DataFrame) -> DataFrame:
     return clean_orders.dropDuplicates(["order_id"])
 
 
+def items_with_orders(clean_items: DataFrame, clean_orders: DataFrame, *columns: str) -> DataFrame:
+    """Items of known orders, each with these ``columns`` of its order."""
+    # a narrow projection: copies collapse by a hash aggregation
+    orders = clean_orders.select(F.col("order_id").alias("_oid"), *columns).distinct()
+    return clean_items.join(orders, clean_items["order_id"] == orders["_oid"], "inner").drop("_oid")
+
+
 def fact_order_items(clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Items of known orders with the order's customer, purchase date and item total."""
-    # a narrow projection: copies collapse by a hash aggregation
-    orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp").distinct()
-    o = orders.select(F.col("order_id").alias("_oid"), "customer_id",
-                      date_key("order_purchase_timestamp").alias("order_date_key"))
-    i = clean_items
-    return (i.join(o, i["order_id"] == o["_oid"], "inner")
-             .select("order_id", "order_item_id", "product_id", "seller_id", "customer_id",
-                     "order_date_key", "price", "freight_value",
-                     (F.col("price") + F.col("freight_value")).alias("item_total"),
-                     "shipping_limit_date"))
+    items = items_with_orders(clean_items, clean_orders, "customer_id", "order_purchase_timestamp")
+    return items.select("order_id", "order_item_id", "product_id", "seller_id", "customer_id",
+                        date_key("order_purchase_timestamp").alias("order_date_key"),
+                        "price", "freight_value",
+                        (F.col("price") + F.col("freight_value")).alias("item_total"),
+                        "shipping_limit_date")
 
 
 def payments_by_order(payments: DataFrame) -> DataFrame:

@@ -401,6 +401,58 @@ def _key_sql():
 KEY_CONSTRAINTS_SQL = _key_sql()
 
 
+# Links of the model: child table, its column, and the parent table, whose
+# column has the same name.
+LINKS = (
+    ("order_headers", "customer_id", "customers"),
+    ("order_items", "order_id", "order_headers"),
+    ("order_payments", "order_id", "order_headers"),
+    ("order_reviews", "order_id", "order_headers"),
+    ("order_items", "product_id", "products"),
+    ("order_items", "seller_id", "sellers"),
+    ("products", "product_category_name", "category_translation"),
+)
+
+
+def relationship_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per link between tables: child rows, those without a value, those whose
+    parent is missing (rows and distinct values), and parents without children.
+
+    Every table is read once: each row gives out its values as a child's or a
+    parent's, equal values of a parent table are counted together, and the
+    links are summed up from these counts."""
+    parts = []
+    for table in dict.fromkeys([c for c, _, _ in LINKS] + [p for _, _, p in LINKS]):
+        held = [(parent, column, i) for i, (child, column, parent) in enumerate(LINKS) if child == table]
+        held += dict.fromkeys((table, column, -1) for _, column, parent in LINKS if parent == table)
+        parts.append(P.unpivot_struct(read_raw(spark, source_dir, table), [], [
+            F.struct(F.lit(parent).alias("parent"), F.col(column).alias("key"), F.lit(link).alias("link"))
+            for parent, column, link in held]))
+    rows = [F.count_if(F.col("link") == i).alias(f"rows{i}") for i in range(len(LINKS))]
+    keys = P.union_all(parts).groupBy("parent", "key").agg(F.max((F.col("link") == -1).cast("int")).alias("exists"), *rows)
+
+    known, orphan = F.col("key").isNotNull(), F.col("key").isNotNull() & (F.col("exists") == 0)
+    totals, links = [], []
+    for i, (child, column, parent) in enumerate(LINKS):
+        n = F.col(f"rows{i}")
+        counts = {"child_rows": F.sum(n), "null_rows": F.sum(F.when(~known, n)), "orphan_rows": F.sum(F.when(orphan, n)),
+                  "orphan_keys": F.count_if(orphan & (n > 0)),
+                  "childless_parents": F.count_if((F.col("parent") == parent) & known & (F.col("exists") == 1) & (n == 0))}
+        totals += [F.coalesce(c, F.lit(0)).alias(f"{name}{i}") for name, c in counts.items()]
+        links.append(F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                              F.lit(parent).alias("parent_table"), *[F.col(f"{name}{i}").alias(name) for name in counts]))
+    return P.unpivot_struct(keys.agg(*totals), [], links)
+
+
+RELATIONSHIP_CHECKS_SQL = " UNION ALL ".join(f"""
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, count(*) AS child_rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT {column}) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL)) AS orphan_keys,
+       (SELECT count(DISTINCT {column}) FROM {parent} WHERE {column} NOT IN (SELECT {column} FROM {child} WHERE {column} IS NOT NULL)) AS childless_parents
+FROM {child}""" for child, column, parent in LINKS)
+
+
 def validation_pass(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per clean table: rows before and after cleaning, null cells and surplus rows."""
     m = Mart(spark, source_dir)
