@@ -1,50 +1,33 @@
 """Incremental merge of arriving orders, payments and reviews into a stored
 order fact keyed by order id.
 
-The stored table keeps, per order, the order's columns and *additive*
-roll-ups (payment cents and remainder, payment rows, non-null payment
-values; review score sum, non-null scores, review rows), so merging a batch
-is adding its per-order roll-ups. The published fact derives totals and
-means from them and equals a full rebuild over all rows merged so far.
-
-Scale: the table is partitioned by a hash bucket of the order id. A merge
-rewrites only the buckets its orders fall in (dynamic partition overwrite),
-reading only those buckets. The merged buckets are checkpointed to the
-shared checkpoint folder before the overwrite, so the write never reads the
-files it replaces.
-
-Idempotency: each row lists the batch ids it has absorbed. A replayed batch
-finds its id on every row it touched and changes nothing, even if the
-previous attempt stopped after writing some buckets and before finishing.
-
-On a plain file system a bucket is replaced by delete-then-rename at commit;
-a crash inside that window can lose the bucket, so production tables should
-sit on storage or a table format with atomic replacement.
+Payments and reviews are kept as additive sums (cents and remainder, rows,
+scores), from which the fact derives totals and means: it equals a full
+rebuild over all rows merged so far. ``order_state`` says how batches are
+stored: a stopped merge loses nothing, and one that is repeated changes nothing.
 """
 
 from __future__ import annotations
 
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_orders
 from ..session import work_dir
-from ..sources.outputs import guarded_write
+from .order_state import OrderState
 
-BUCKETS = 64
-ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp",
-                 "order_delivered_customer_date", "delivery_time_days")
-SUM_COLUMNS = ("pay_cents", "pay_rest", "pay_rows", "pay_values", "score_sum", "score_n",
-               "review_rows")
+ORDER_COLUMNS = {"customer_id": "string", "order_status": "string", "order_purchase_timestamp": "timestamp_ntz",
+                 "order_delivered_customer_date": "timestamp_ntz", "delivery_time_days": "double"}
+SUM_COLUMNS = {"pay_cents": "long", "pay_rest": "double", "pay_rows": "long", "pay_values": "long",
+               "score_sum": "long", "score_n": "long", "review_rows": "long"}
 
 FACT_COLUMNS = ("order_id", "order_status", "delivery_time_days", "total_payment_value",
                 "payment_count", "avg_review_score", "review_count")
 
 
-def _bucket(col: str = "order_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def order_fact(table_dir: str) -> OrderState:
+    """The stored order fact at ``table_dir``."""
+    return OrderState(table_dir, ORDER_COLUMNS, SUM_COLUMNS, "order_purchase_timestamp")
 
 
 def batch_contributions(orders: DataFrame, payments: DataFrame,
@@ -62,75 +45,19 @@ def batch_contributions(orders: DataFrame, payments: DataFrame,
         F.sum(s).alias("score_sum"), F.count(s).alias("score_n"),
         F.count(F.lit(1)).alias("review_rows")))
     joined = o.join(p, "order_id", "full").join(r, "order_id", "full")
-    return joined.select(
-        "order_id", *ORDER_COLUMNS, F.coalesce("has_order", F.lit(False)).alias("has_order"),
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in SUM_COLUMNS])
-
-
-STATE_COLUMNS = ("order_id", *ORDER_COLUMNS, "has_order", *SUM_COLUMNS, "applied", "bucket")
-
-
-def _read_state(spark: SparkSession, table_dir: str, buckets: list[int],
-                like: DataFrame) -> DataFrame:
-    """Stored rows of the given buckets; an empty state before the first merge."""
-    try:
-        stored = spark.read.parquet(table_dir)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return like.limit(0).select(
-            *[c for c in like.columns if c != "bucket"],
-            F.array().cast("array<string>").alias("applied"), "bucket").select(*STATE_COLUMNS)
-    return stored.where(F.col("bucket").isin(buckets)).select(*STATE_COLUMNS)
+    return joined.select("order_id", *ORDER_COLUMNS, "has_order", *SUM_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_id: str, orders: DataFrame,
-                payments: DataFrame, reviews: DataFrame, buckets: int = BUCKETS) -> int:
-    """Merge one batch into the stored state at ``table_dir``; returns the
-    number of orders the batch touched."""
-    work_dir(spark)  # makes sure checkpoints have a shared folder
-    contrib = (batch_contributions(orders, payments, reviews)
-               .withColumn("bucket", _bucket("order_id", buckets)))
-    contrib = contrib.checkpoint()
-    touched = [r.bucket for r in contrib.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
-    current = _read_state(spark, table_dir, touched, contrib)
-    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in current.columns])
-    j = cur.join(contrib, cur["c_order_id"] == contrib["order_id"], "full")
-    seen = F.coalesce(F.array_contains(F.col("c_applied"), F.lit(batch_id)), F.lit(False))
-    add = ~seen & F.col("order_id").isNotNull()
-
-    def keep_first(c):
-        return F.coalesce(F.col(f"c_{c}"), F.when(add, F.col(c)))
-
-    merged = j.select(
-        F.coalesce("c_order_id", "order_id").alias("order_id"),
-        *[keep_first(c).alias(c) for c in ORDER_COLUMNS],
-        (F.coalesce(F.col("c_has_order"), F.lit(False))
-         | (add & F.col("has_order"))).alias("has_order"),
-        *[(F.coalesce(F.col(f"c_{c}"), F.lit(0))
-           + F.when(add, F.col(c)).otherwise(F.lit(0))).alias(c) for c in SUM_COLUMNS],
-        F.when(add, F.array_union(F.coalesce(F.col("c_applied"), F.array().cast("array<string>")),
-                                  F.array(F.lit(batch_id))))
-         .otherwise(F.col("c_applied")).alias("applied"),
-        # a table written with another bucket count would place orders in
-        # other buckets and duplicate them: refuse instead
-        F.when(F.col("c_order_id").isNotNull()
-               & (F.col("c_bucket") != _bucket("c_order_id", buckets)),
-               F.raise_error(F.lit(f"stored order fact was written with a bucket count "
-                                   f"other than {buckets}")))
-         .otherwise(F.coalesce("c_bucket", "bucket")).cast("int").alias("bucket"))
-    merged = merged.checkpoint()
-    guarded_write(spark, table_dir, lambda: (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("bucket").parquet(table_dir)))
-    return contrib.count()
+                payments: DataFrame, reviews: DataFrame) -> int:
+    """Merge one batch into the order fact at ``table_dir``; returns the number
+    of orders it touched, or 0 if the table has it already."""
+    return order_fact(table_dir).merge(spark, batch_id, batch_contributions(orders, payments, reviews))
 
 
 def order_fact_view(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored order fact: one row per order id with payment and review roll-ups."""
-    s = spark.read.parquet(table_dir).where(F.col("has_order"))
+    s = order_fact(table_dir).orders(spark).where(F.col("has_order"))
     return s.select(
         "order_id", "order_status", "delivery_time_days",
         F.when(F.col("pay_values") > 0, F.col("pay_cents").cast("double") / 100

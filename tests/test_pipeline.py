@@ -1,5 +1,6 @@
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -105,6 +106,40 @@ def test_stopped_warehouse_load_is_finished_once(spark, monkeypatch):
     assert [spark.read.parquet(f"{wh}/{t}").count() for t in "ab"] == [8, 12]
 
 
+def test_loads_at_the_same_time_both_stay(spark, monkeypatch):
+    wh, tables = _scratch(), {"a": spark.range(4), "b": spark.range(6)}
+    monkeypatch.setattr(warehouse, "RENEWED", 0.2)
+    append, halfway, go_on = warehouse.append_load, threading.Event(), threading.Event()
+
+    def waits_at_b(df, path, load_id):
+        if path.endswith("/b") and threading.current_thread() is first:
+            halfway.set()
+            go_on.wait(120)
+        return append(df, path, load_id)
+
+    monkeypatch.setattr(warehouse, "append_load", waits_at_b)
+    first = threading.Thread(target=warehouse.append_tables, args=(spark, tables, wh, "source"))
+    first.start()
+    assert halfway.wait(120)
+    warehouse.append_tables(spark, tables, wh, "source")
+    go_on.set()
+    first.join()
+    assert [spark.read.parquet(f"{wh}/{t}").count() for t in "ab"] == [8, 12]
+
+
+def test_load_of_a_killed_process_is_finished(spark, monkeypatch):
+    wh = _scratch()
+    monkeypatch.setattr(warehouse, "RENEWED", 0.1)
+    warehouse.append_tables(spark, {"a": spark.range(4)}, wh, "source")
+    loads = warehouse.Folder(spark, f"{wh}/{warehouse.LOADS}")
+    done = next(name for name in loads.names() if name.endswith(".finished")).removesuffix(".finished")
+    killed = f"{done.split('-')[0]}-killed"
+    warehouse.append_load(spark.range(4), f"{wh}/a", killed)
+    loads.write(f"{killed}.1", "")  # all that a killed run leaves: its rows and a record that nobody renews
+    warehouse.append_tables(spark, {"a": spark.range(4), "b": spark.range(6)}, wh, "source")
+    assert [spark.read.parquet(f"{wh}/{t}").count() for t in "ab"] == [8, 6]
+
+
 def test_job_stopped_after_its_data_can_start_again(spark):
     import pytest
     from ordermart.sources.outputs import guarded_write

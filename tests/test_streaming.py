@@ -2,11 +2,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, star
+from ordermart.sources.outputs import Folder
 from ordermart.sources.schemas import RAW_SCHEMAS
+from ordermart.sources.versions import Versions
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming import upsert
+from ordermart.streaming.order_state import OrderState
 
 
 def _df(spark, table, rows):
@@ -52,9 +56,9 @@ def test_merge_equals_rebuild_and_replay_is_harmless(spark):
     for i, (o, p, r) in enumerate(BATCHES):
         args = (_df(spark, "order_headers", o), _df(spark, "order_payments", p),
                 _df(spark, "order_reviews", r))
-        upsert.merge_batch(spark, table, f"b{i}", *args, buckets=4)
+        upsert.merge_batch(spark, table, f"b{i}", *args)
         # merging the same batch again, as after a restart, changes nothing
-        upsert.merge_batch(spark, table, f"b{i}", *args, buckets=4)
+        upsert.merge_batch(spark, table, f"b{i}", *args)
     merged = sorted(tuple(r) for r in upsert.order_fact_view(spark, table).collect())
     assert merged == _rebuilt(spark)
     by_id = {r[0]: r for r in merged}
@@ -63,14 +67,48 @@ def test_merge_equals_rebuild_and_replay_is_harmless(spark):
     assert by_id["c"][3:] == (7.5, 2, 3.5, 2)
 
 
-def test_merge_refuses_another_bucket_count(spark):
+def _merge(spark, table, i):
+    o, p, r = BATCHES[i]
+    return upsert.merge_batch(spark, table, f"b{i}", _df(spark, "order_headers", o), _df(spark, "order_payments", p),
+                              _df(spark, "order_reviews", r))
+
+
+@pytest.mark.parametrize("step", ["while rows are written", "before the new version", "inside its record"])
+def test_merge_stopped_at_any_step_loses_nothing(spark, monkeypatch, step):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "fact")
+    rows = lambda: sorted(tuple(r) for r in upsert.order_fact_view(spark, table).collect())
+    _merge(spark, table, 0)
+    stored, merged, write = rows(), OrderState._merged, Folder.write
+
+    def stop(folder, name=None, text=""):
+        if step == "inside its record":
+            write(folder, name, text[:20])
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        if step == "while rows are written":
+            m.setattr(OrderState, "_merged", lambda *args: merged(*args).withColumn(
+                "has_order", F.when(F.col("order_id") == "c", F.raise_error(F.lit("stopped"))).otherwise(F.col("has_order"))))
+        else:
+            m.setattr(Versions if step == "before the new version" else Folder, "add" if step == "before the new version" else "write", stop)
+        with pytest.raises(Exception, match="stopped"):
+            _merge(spark, table, 1)
+    assert rows() == stored
+    assert _merge(spark, table, 1) > 0 and _merge(spark, table, 2) == 1
+    assert rows() == _rebuilt(spark)
+
+
+def test_merge_rewrites_only_touched_months_and_refuses_a_changed_table(spark, monkeypatch):
     table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "fact")
-    o, p, r = BATCHES[0]
-    args = (_df(spark, "order_headers", o), _df(spark, "order_payments", p),
-            _df(spark, "order_reviews", r))
-    upsert.merge_batch(spark, table, "b0", *args, buckets=4)
-    with pytest.raises(Exception, match="bucket count"):
-        upsert.merge_batch(spark, table, "b1", *args, buckets=8)
+    none = [_df(spark, name, []) for name in ("order_payments", "order_reviews")]
+    upsert.merge_batch(spark, table, "x", _df(spark, "order_headers", [_order("a"), _order("b", purchase="2017-05-01 00:00:00")]), *none)
+    first = Versions(spark, table).latest()
+    upsert.merge_batch(spark, table, "y", _df(spark, "order_headers", []), _df(spark, "order_payments", [_pay("b", 1, 5.0)]), none[1])
+    second = Versions(spark, table).latest()
+    assert set(second.folders) == {"2017-05", "2018-01"} and second.batches == ("x", "y")
+    assert [m for m in second.folders if second.folders[m] != first.folders[m]] == ["2017-05"]
+    with pytest.raises(RuntimeError, match="has changed"):
+        Versions(spark, table).add(first, {}, ("z",))
 
 
 def test_cleaning_stream_survives_restart(spark):
@@ -133,10 +171,10 @@ def test_review_trend_stream_updates_the_purchase_month(spark):
         _df(spark, name, rows).coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
     # made-up reviews: two for order "a", one arriving late, one outside the calendar
     _df(spark, "order_reviews", [_rev("r1", "a", 5)]).write.mode("append").parquet(r_land)
-    reviews.run_review_stream(spark, r_land, state)
+    reviews.run_review_stream(spark, src, r_land, state)
     _df(spark, "order_reviews", [_rev("r2", "a", 2), _rev("r3", "b", 4), _rev("r4", "c", 1),
                                  _rev("r5", "b", None)]).write.mode("append").parquet(r_land)
-    reviews.run_review_stream(spark, r_land, state)
+    reviews.run_review_stream(spark, src, r_land, state)
     got = {(r.year, r.month): (r.avg_review_score, r.reviewed_orders)
-           for r in reviews.review_trend_view(spark, src, state).collect()}
+           for r in reviews.review_trend_view(spark, state).collect()}
     assert got == {(2017, 3): (3.5, 1), (2017, 4): (4.0, 1)}
