@@ -20,7 +20,7 @@ from ordermart.llm.text import saved, text_groups, written
 BANDS, ROWS = 60, 5
 BASE, RATE = 1.001, 20.0
 BLOCK = 2000  # sets of a band that one task compares with as many others
-SLICES, SLICE_BYTES = 40, 64_000_000  # least number of slices of all shingles, and the size from which there are more
+SLICES, SLICE_BYTES = 40, 8_000_000  # least number of slices of all shingles, and the size from which there are more
 _MULTIPLIERS = np.random.default_rng(2024).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 

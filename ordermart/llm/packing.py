@@ -88,10 +88,10 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, most_known: int) -> WordTokenizer:
     """The worker's tokenizer: tasks that follow in the same worker find the
     words known that earlier ones have met."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, most_known)
 
 
 class Packer:
@@ -133,7 +133,8 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = 2048, end_id: int = 1, most_open: int = 64, merged_tasks: int = 16) -> DataFrame:
+                   size: int = 2048, end_id: int = 1, most_open: int = 64, merged_tasks: int = 16,
+                   most_known: int = 1_600_000) -> DataFrame:
     """Tokenize all texts and pack them into sequences of ``size`` tokens.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (tokens of
@@ -142,6 +143,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     32-bit token ids). Each document ends with ``end_id``. All sequences are
     full except one for each ``merged_tasks`` tasks.
 
+    A worker remembers the tokens of ``most_known`` parts of words, some 180 MB for a million.
+
     ``WordTokenizer`` says which tokenizers fit. A null or empty
     text is the end id alone; repeated rows are packed as often as they come;
     an empty table gives no piece. Other columns are ignored.
@@ -159,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
-        tokenizer, packer = word_tokenizer(definition.value), Packer(task << 32, size, most_open)
+        tokenizer, packer = word_tokenizer(definition.value, most_known), Packer(task << 32, size, most_open)
         for batch in batches:
             for first, group in text_groups(batch["text"]):
                 full: list[tuple] = []

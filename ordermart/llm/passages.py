@@ -16,14 +16,17 @@ from ordermart.llm.text import saved, text_groups, written
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, worked out once for a word."""
+    """64-bit hash of each word, remembered for some ``MOST`` words: about 30 MB
+    of a worker, which keeps them for later tasks."""
+
+    MOST = 250_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
     def units(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > 1_000_000:
+        if len(self) > self.MOST:
             self.clear()
         split = [text.encode().split() for text in texts]
         return [np.fromiter(map(self.__getitem__, words), np.uint64, len(words)) for words in split]
