@@ -200,6 +200,29 @@ def duplicate_summary(df: DataFrame, table: str, subset: list[str] | None) -> Da
         "surplus_rows", "repeated_keys")
 
 
+def duplicate_summaries(df: DataFrame, table: str, subsets: list[list[str]]) -> DataFrame:
+    """``duplicate_summary`` by whole row and by every subset, from one scan:
+    equal rows are counted first, and the counts are then summed up per subset.
+    Subset columns are compared as text, so they should be ids or whole numbers."""
+    if not subsets:
+        return duplicate_summary(df, table, None)
+    n = F.col("_n")
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keys = unpivot_struct(rows, ["_n"], [
+        F.struct(F.lit(i).alias("_subset"), F.array(*[F.col(c).cast("string") for c in subset]).alias("_key"))
+        for i, subset in enumerate(subsets)]).groupBy("_subset", "_key").agg(
+            F.sum(n).alias("_rows"), F.sum(n - 1).alias("_surplus"), F.count_if(n > 1).alias("_repeated"))
+    of, at_first = (lambda i: F.col("_subset") == i), F.col("_subset") == 0
+    totals = {"*": (F.sum(F.when(at_first, F.col("_surplus"))), F.sum(F.when(at_first, F.col("_repeated"))))}
+    for i, subset in enumerate(subsets):
+        totals[",".join(subset)] = (F.sum(F.when(of(i), F.col("_rows") - 1)), F.count_if(of(i) & (F.col("_rows") > 1)))
+    one = keys.agg(*[F.coalesce(c, F.lit(0)).alias(f"{name}{i}") for i, pair in enumerate(totals.values())
+                     for name, c in zip(("surplus", "repeated"), pair)])
+    return unpivot_struct(one, [], [
+        F.struct(F.lit(table).alias("table_name"), F.lit(label).alias("subset"), F.col(f"surplus{i}").alias("surplus_rows"),
+                 F.col(f"repeated{i}").alias("repeated_keys")) for i, label in enumerate(totals)])
+
+
 EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
 

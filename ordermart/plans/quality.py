@@ -187,8 +187,8 @@ DUPLICATE_SUBSETS = (
 def duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surplus rows and repeated keys per table, by whole row and by key columns."""
     raw = _raw(spark, source_dir)
-    return P.union_all([P.duplicate_summary(raw[t], t, subset)
-                        for t, subset in DUPLICATE_SUBSETS])
+    return P.union_all([P.duplicate_summaries(raw[t], t, [s for of, s in DUPLICATE_SUBSETS if of == t and s])
+                        for t in RAW_TABLES])
 
 
 def _dup_sql(t, subset):
@@ -360,27 +360,20 @@ def key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     Only column-and-check pairs with at least one violation are returned."""
     parts = []
     for t in KEY_TABLES:
+        key, lengths = PRIMARY_KEYS.get(t), DECLARED_LENGTHS.get(t, {})
         df = read_raw(spark, source_dir, t)
-        checks = []
-        key = PRIMARY_KEYS.get(t)
-        if key:
-            per_key = (df.where(F.col(key).isNotNull()).groupBy(key)
-                         .agg(F.count(F.lit(1)).alias("_n")))
-            repeated = per_key.agg(F.count_if(F.col("_n") > 1).alias("v")).select(
-                F.lit(key).alias("column_name"), F.lit("repeated_key").alias("check_name"),
-                F.col("v").alias("violations"))
-            nulls = df.agg(F.count_if(F.col(key).isNull()).alias("v")).select(
-                F.lit(key).alias("column_name"), F.lit("null_key").alias("check_name"),
-                F.col("v").alias("violations"))
-            checks += [nulls, repeated]
-        lengths = DECLARED_LENGTHS.get(t, {})
-        if lengths:
-            one = df.agg(*[F.count_if(F.char_length(F.col(c)) > n).alias(c)
-                           for c, n in lengths.items()])
-            items = [F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("check_name"),
-                              F.col(c).alias("violations")) for c in lengths]
-            checks.append(P.unpivot_struct(one, [], items))
-        parts.append(P.union_all(checks).select(F.lit(t).alias("table_name"), "*"))
+        totals = [F.count_if(F.char_length(F.col(c)) > n).alias(f"long_{c}") for c, n in lengths.items()]
+        checks = [(c, "too_long", f"long_{c}") for c in lengths]
+        if key:  # rows are counted per key first, so that one scan serves all checks
+            n = F.col("_n")
+            df = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *totals)
+            totals = [F.sum(f"long_{c}").alias(f"long_{c}") for c in lengths] + [
+                F.sum(F.when(F.col(key).isNull(), n)).alias("nulls"),
+                F.count_if(F.col(key).isNotNull() & (n > 1)).alias("repeated")]
+            checks += [(key, "null_key", "nulls"), (key, "repeated_key", "repeated")]
+        parts.append(P.unpivot_struct(df.agg(*totals), [], [
+            F.struct(F.lit(t).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.col(total).alias("violations")) for column, check, total in checks]))
     return P.union_all(parts).where(F.col("violations") > 0)
 
 
@@ -461,14 +454,16 @@ def validation_pass(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in CLEAN_TABLES:
         raw_rows = m.raw(t).agg(F.count(F.lit(1)).alias("rows_before"))
         df = clean[t]
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
-        stats = df.agg(F.count(F.lit(1)).alias("rows_after"), nulls.cast("long").alias("null_cells"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        row = P.attach_scalars(P.attach_scalars(stats, raw_rows), distinct_rows)
+        # equal rows are counted first: rows, nulls and surplus rows come from one scan
+        nulls = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        stats = rows.agg(*[F.coalesce(F.sum(total), F.lit(0)).alias(name) for name, total in (
+            ("rows_after", F.col("_n")), ("null_cells", F.col("_n") * nulls), ("surplus_rows", F.col("_n") - 1))])
+        row = P.attach_scalars(stats, raw_rows)
         parts.append(row.select(
             F.lit(t).alias("table_name"), "rows_before", "rows_after",
             (F.col("rows_after") == F.col("rows_before")).alias("rows_kept"), "null_cells",
-            (F.col("rows_after") - F.col("distinct_rows")).alias("surplus_rows")))
+            "surplus_rows"))
     return P.union_all(parts)
 
 

@@ -30,3 +30,8 @@ def test_plan_has_no_python_udf_cartesian_or_global_window(spark, name):
         assert node not in plan, (name, node)
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
         assert spec.strip(), (name, "window without partition keys")
+
+
+@pytest.mark.parametrize("name,scans", [("key_constraints", 7), ("duplicate_counts", 9), ("relationship_checks", 8)])
+def test_checks_read_each_table_once(spark, name, scans):
+    assert _plan(cli.JOBS[name](spark, data_dir("sf0.001"))).count("FileScan") == scans
