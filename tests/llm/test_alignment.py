@@ -29,7 +29,7 @@ def _plain(texts):
     for text in texts:
         if text:
             encoded = one.encode(" " + text, add_special_tokens=False)
-            # The library decodes single tokens; broken characters are told by their offsets in the whole text.
+            # The file writes every byte as one printable character.
             printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
             byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
             a = [(i, bytes(byte_of[c] for c in token)) for i, token in zip(encoded.ids, encoded.tokens)]
