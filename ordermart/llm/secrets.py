@@ -9,7 +9,9 @@ ordinary text among the reported tokens below a limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import saved
@@ -25,6 +27,33 @@ ENCODINGS = (("^[0-9a-f]+$", DIGITS + "abcdef"), ("^[0-9A-F]+$", DIGITS + "ABCDE
              ("^[0-9A-Za-z]+$", DIGITS + UPPER + LOWER), ("^[0-9A-Za-z+/]+$", "+/" + DIGITS + UPPER + LOWER),
              ("^[0-9A-Za-z_-]+$", "-" + DIGITS + UPPER + "_" + LOWER))
 LEVELS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5)
+# Length classes, two for each doubling of the length, that the longest string can need.
+CLASSES = 63
+BLOCK = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once for each row, however
+    often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of whole numbers, from 0, under ``combine``.
+
+    Appending to an array copies it, so totals are built in blocks: the cost
+    of each value doesn't depend on how many there are.
+    """
+    def totals(array: Column, first: Column) -> Column:
+        return F.aggregate(array, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        firsts = totals(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), combine)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, F.slice(firsts, 1, F.size(blocks)),
+                                    lambda b, first: F.slice(totals(b, first), 2, F.size(b))))
+
+    return once(values, lambda v: once(
+        F.transform(F.sequence(F.lit(0), (F.size(v) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, BLOCK)), joined))
 
 
 def located(text: Column, pattern: str, found: Column) -> Column:
@@ -33,18 +62,30 @@ def located(text: Column, pattern: str, found: Column) -> Column:
     ``found`` holds the matches of ``pattern`` in ``text``; the lengths of the
     gaps between them give the places.
     """
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
+                       lambda gap, match: F.char_length(gap) + F.char_length(match))
+    return F.zip_with(running(steps, lambda a, b: a + b), found, lambda end, match: F.struct(
+        (end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("match")))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, in one pass over
+    both by their starts. The spans must not overlap among themselves."""
+    side = lambda array, other: F.transform(array, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(other).alias("span"), s["end"].alias("end"), s["match"].alias("match")))
 
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(done["all"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match")))).alias("all"))
+    def clear(both: Column) -> Column:
+        reach = running(F.transform(both, lambda s: F.when(s["span"], 0).otherwise(s["end"])), lambda a, b: F.greatest(a, b))
+        # Only the next of the others can start inside a span, and nothing then lies between.
+        following = F.concat(F.slice(both, 2, F.size(both)), F.array(F.lit(None)))
+        ahead = F.zip_with(reach, following, lambda r, s: F.struct(r.alias("reach"), s.alias("next")))
+        pairs = F.zip_with(both, ahead, lambda s, a: F.struct(s.alias("s"), a.alias("a")))
+        free = lambda p: (p["s"]["span"] & (p["a"]["reach"] <= p["s"]["start"]) & (
+            p["a"]["next"].isNull() | p["a"]["next"]["span"] | (p["a"]["next"]["start"] >= p["s"]["end"])))
+        return F.transform(F.filter(pairs, free), lambda p: p["s"])
 
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(F.size(found) == 0, empty).otherwise(
-        F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("all")), place)["all"])
+    return F.when(F.size(others) == 0, side(spans, True)).otherwise(
+        once(F.array_sort(F.concat(side(spans, True), side(others, False))), clear))
 
 
 def randomness(token: Column) -> Column:
@@ -69,18 +110,30 @@ def randomness(token: Column) -> Column:
     return 1 - F.pow(1 - tail, F.lit(3.0))
 
 
-def random_levels(tokens: DataFrame, false_share: float) -> DataFrame:
-    """For each length class of (length_class, token, p), the lowest level of
+def random_levels(tokens: DataFrame, false_share: float, enough: int = 100) -> DataFrame:
+    """For each length class of tokens (length_class, token, p), the lowest level of
     ``p`` above which no more than ``false_share`` of the different tokens are
     ordinary text, as far as their number tells.
 
     Random tokens spread evenly over ``p``, and hardly any text lies above
     one half, so the count there estimates the random ones below. What a level
     has beyond them is text, unless it is within three standard errors.
+    A class with fewer than ``enough`` different tokens above the lowest level
+    is judged together with its nearest classes, as many as that takes.
     """
     above = lambda level: F.count(F.when(F.col("p") > level, 1))
     counts = (tokens.select("length_class", "token", "p").distinct()
                     .groupBy("length_class").agg(*[above(x).alias(f"above_{i}") for i, x in enumerate(LEVELS)]))
+    names = counts.columns[1:]
+    # At most CLASSES rows for each class.
+    nearest = Window.partitionBy("class").orderBy("distance")
+    pools = (counts.withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(CLASSES - 1))))
+                   .withColumn("distance", F.abs(F.col("length_class") - F.col("class")))
+                   .select("class", "distance", *[F.sum(n).over(nearest).alias(n) for n in names]))
+    # The smallest pool that has enough, or else the largest.
+    rank = F.when(F.col("above_0") >= enough, F.col("distance")).otherwise(2 * CLASSES - F.col("distance"))
+    counts = (pools.groupBy(F.col("class").alias("length_class")).agg(F.min_by(F.struct(*names), rank).alias("pool"))
+                   .select("length_class", "pool.*"))
     half = F.col(f"above_{len(LEVELS) - 1}")
 
     def fits(i: int, level: float) -> Column:
@@ -119,8 +172,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.filter(kind, lambda s: F.char_length(measured(s["match"])) >= least)
 
     fixed = placed.select("doc_id", "random", *[lasting(k).alias(k) for k in FORMATS])
-    clear = lambda s: ~F.exists(F.concat(*FORMATS), lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-    tested = saved(fixed.withColumn("random", F.transform(F.filter("random", clear), lambda s: F.struct(
+    clear = apart(F.col("random"), F.concat(*FORMATS))
+    tested = saved(fixed.withColumn("random", F.transform(clear, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), randomness(s["match"]).alias("p"), F.xxhash64(s["match"]).alias("token"),
         F.floor(2 * F.log2(F.char_length(s["match"]))).cast("int").alias("length_class")))))
 
