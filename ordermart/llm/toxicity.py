@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import saved
@@ -27,6 +28,8 @@ INSULTS = frozenset("idiot moron stupid loser scum pathetic worthless clown tras
 # Signs and digits written in place of letters.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 MARKS = ".,;:!?\"'()[]|*#%&…"
+# The calibration sees each labelled text under trees fitted on the other parts.
+PARTS = 3
 # What a word can be, as bits.
 INSULT, YOU, CAPITALS, EXCLAIMED, DISGUISED, HIDDEN_INSULT = (1 << i for i in range(6))
 FEATURES = ("insults", "insult_density", "insults_together", "insults_near_you", "hidden_insult_density",
@@ -113,7 +116,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Score every text with a model fitted on ``labels`` (doc_id, toxic).
 
     At most ``most_labelled`` labelled documents, drawn by a hash of their
-    ids, are used for fitting. Returns one row per input row: ``doc_id``,
+    ids, are used for fitting: trees on all of them, and the calibration on
+    scores from trees that hadn't seen the text. Returns one row per input row: ``doc_id``,
     ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
     A null text counts as empty and is scored like any text without words.
@@ -138,24 +142,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pd.DataFrame({"doc_id": batch["doc_id"], "features": rows})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    measured = saved(texts.mapInPandas(featured, f"doc_id {id_type}, features array<double>")
-                          ).withColumn("features", array_to_vector("features"))
-    # Every fifth sampled document is for calibration, unless the sample is small.
-    known = saved(measured.join(F.broadcast(sample), "doc_id").withColumn(
-        "calibrates", F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0).coalesce(2))
-    counts = known.groupBy("calibrates").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
-    toxic, total = sum(row["toxic"] for row in counts), sum(row["n"] for row in counts)
-    both = lambda rows: any(0 < row["toxic"] < row["n"] for row in rows)
-    if not both(row for row in counts if not row["calibrates"]):
+    vectors = lambda df: df.withColumn("features", array_to_vector("features"))
+    measured = saved(texts.mapInPandas(featured, f"doc_id {id_type}, features array<double>"))
+    # Texts with equal features share a part, so no part knows another's copies.
+    # A class is ranked in one task: at most ``most_labelled`` rows.
+    part = F.dense_rank().over(Window.partitionBy("toxic").orderBy("features")) + F.col("toxic")
+    known = saved(vectors(measured.join(F.broadcast(sample), "doc_id")
+                                  .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("features").alias("features"))
+                                  .withColumn("part", part % PARTS)).coalesce(2))
+    toxic, total = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    if not 0 < toxic < total:
         scores = measured.withColumn("score", F.lit(toxic / total if total else 0.0))
     else:
-        trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(
-            known.where(~F.col("calibrates")))
-        chance = lambda df: trees.transform(df).withColumn("chance", vector_to_array("probability")[1])
-        scores = chance(measured).withColumn("score", F.col("chance"))
-        if toxic >= 10:  # a step function needs some of both classes
-            calibration = IsotonicRegression(featuresCol="chance", labelCol="toxic", predictionCol="calibrated").fit(
-                chance(known.where("calibrates" if toxic >= 250 else "true")).select("chance", F.col("toxic").cast("double").alias("toxic")))
-            scores = calibration.transform(chance(measured)).withColumn("score", F.col("calibrated"))
+        fit = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit
+        chance = lambda trees, df: trees.transform(df).withColumn("chance", vector_to_array("probability")[1])
+        unseen = [chance(fit(known.where(F.col("part") != i)), known.where(F.col("part") == i)) for i in range(PARTS)]
+        calibration = IsotonicRegression(featuresCol="chance", labelCol="toxic", predictionCol="score").fit(
+            reduce(DataFrame.union, unseen).select("chance", F.col("toxic").cast("double").alias("toxic")))
+        scores = calibration.transform(chance(fit(known), vectors(measured)))
     return scores.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
