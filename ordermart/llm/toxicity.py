@@ -139,17 +139,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 rows.append(features(text, kinds))
                 if len(kinds) > 1_000_000:
                     kinds.clear()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "features": rows})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "features": rows})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     vectors = lambda df: df.withColumn("features", array_to_vector("features"))
-    measured = saved(texts.mapInPandas(featured, f"doc_id {id_type}, features array<double>"))
-    # Texts with equal features share a part, so no part knows another's copies.
+    measured = saved(texts.withColumn("text_hash", F.xxhash64("text")).mapInPandas(
+        featured, f"doc_id {id_type}, text_hash long, features array<double>"))
+    # Copies of a text share a part, so that no trees have seen what they are held against.
     # A class is ranked in one task: at most ``most_labelled`` rows.
-    part = F.dense_rank().over(Window.partitionBy("toxic").orderBy("features")) + F.col("toxic")
+    part = F.dense_rank().over(Window.partitionBy("toxic").orderBy("row.text_hash")) + F.col("toxic")
     known = saved(vectors(measured.join(F.broadcast(sample), "doc_id")
-                                  .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("features").alias("features"))
-                                  .withColumn("part", part % PARTS)).coalesce(2))
+                                  .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max(F.struct("text_hash", "features")).alias("row"))
+                                  .select("toxic", "row.features", (part % PARTS).alias("part"))).coalesce(2))
     toxic, total = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
         scores = measured.withColumn("score", F.lit(toxic / total if total else 0.0))
