@@ -110,7 +110,10 @@ def append_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_d
 
 def replace_table(df: DataFrame, path: str, date_col: str | None = None,
                   key_col: str | None = None, partitions: int | None = None) -> int:
-    """Write ``df`` to ``path``, replacing any earlier version; returns its rows."""
+    """Write ``df`` to ``path``, replacing any earlier version; returns its rows.
+
+    Files are compressed with zstd: most of a fact is ids of random characters,
+    which snappy stores at full length."""
     obs = Observation()
     if date_col:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,5 +124,5 @@ def replace_table(df: DataFrame, path: str, date_col: str | None = None,
     else:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("overwrite")
-    guarded_write(df.sparkSession, path, lambda: writer.parquet(path))
+    guarded_write(df.sparkSession, path, lambda: writer.option("compression", "zstd").parquet(path))
     return int(obs.get["rows"])

@@ -256,3 +256,11 @@ def test_csv_null_tokens_and_conform(spark):
                                               key=lambda r: str(r))
     df = spark.createDataFrame([("7", "x", "y")], "b string, a string, c string")
     assert tuple(conform(df, schema).first()) == (None, 7.0, "y")
+
+
+def test_published_ids_take_little_more_than_their_information(spark, tmp_path):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id"), F.lit("2018-01-01").alias("day"))
+    for name, how in (("plain", {}), ("dated", {"date_col": "day", "key_col": "order_id", "partitions": 1})):
+        assert warehouse.replace_table(ids.coalesce(1), str(tmp_path / name), **how) == 20_000
+        size = sum(f.stat().st_size for f in (tmp_path / name).rglob("*.parquet"))
+        assert size < 24 * 20_000  # 32 hexadecimal digits hold 16 bytes
