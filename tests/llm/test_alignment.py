@@ -2,12 +2,15 @@
 
 import collections
 import os
+import random
+import time
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordermart.llm.alignment import MEASURES, align_tokens
+from ordermart.llm.alignment import MEASURES, Aligner, align_tokens
 
 BYTE_LEVEL, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 TEXTS = [None, "", " ", "plain words, and more words.", "plain words, and more words.", "Ünïcödé 漢字かな 🙂 ﬁ", "tabs\tand\n\n lines  ", "a▁b", "<|endoftext|> <s></s> <unk> <0x41>",
@@ -67,3 +70,20 @@ def test_no_documents(docs):
     assert align_tokens(docs.where("false"), BYTE_LEVEL, PIECES).collect() == []
     assert [tuple(r) for r in align_tokens(docs.where("doc_id < 2"), BYTE_LEVEL, PIECES).orderBy("doc_id").collect()] == [
         (0, 0, 0, 0, 0, 0, 0, None), (1, 0, 0, 0, 0, 0, 0, None)]
+
+
+def test_aligning_takes_little_longer_than_tokenizing():
+    r = random.Random(4)
+    syllables = ["ba", "con", "di", "ment", "ge", "lo", "ter", "re", "sing", "to"]
+    texts = [" ".join("".join(r.choices(syllables, k=r.randint(1, 4))) for _ in range(1_000)) for _ in range(150)]
+    with open(BYTE_LEVEL, encoding="utf-8") as one, open(PIECES, "rb") as two:
+        tokenizers = Aligner(one.read(), two.read())
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    tokenizing = min(seconds(lambda: list(tokenizers.tokens(texts))) for _ in range(3))
+    aligning = min(seconds(lambda: tokenizers.align(texts, np.ones(len(texts), np.int64))) for _ in range(3))
+    assert aligning < 1.6 * tokenizing
