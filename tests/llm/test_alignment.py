@@ -75,7 +75,7 @@ def test_no_documents(docs):
 def test_aligning_takes_little_longer_than_tokenizing():
     r = random.Random(4)
     syllables = ["ba", "con", "di", "ment", "ge", "lo", "ter", "re", "sing", "to"]
-    texts = [" ".join("".join(r.choices(syllables, k=r.randint(1, 4))) for _ in range(1_000)) for _ in range(150)]
+    texts = [" ".join("".join(r.choices(syllables, k=r.randint(1, 4))) for _ in range(1_000)) for _ in range(75)]
     with open(BYTE_LEVEL, encoding="utf-8") as one, open(PIECES, "rb") as two:
         tokenizers = Aligner(one.read(), two.read())
 
@@ -84,6 +84,8 @@ def test_aligning_takes_little_longer_than_tokenizing():
         work()
         return time.process_time() - start
 
-    tokenizing = min(seconds(lambda: list(tokenizers.tokens(texts))) for _ in range(3))
-    aligning = min(seconds(lambda: tokenizers.align(texts, np.ones(len(texts), np.int64))) for _ in range(3))
+    # Taken in turns, so that a busy machine slows both.
+    rounds = [(seconds(lambda: list(tokenizers.tokens(texts))), seconds(lambda: tokenizers.align(texts, np.ones(len(texts), np.int64))))
+              for _ in range(8)]
+    tokenizing, aligning = map(min, zip(*rounds))
     assert aligning < 1.6 * tokenizing
